@@ -16,6 +16,7 @@ from latelake.operators import dedup, filters, quality, replay
 from latelake.operators.metrics import PAID, daily_metrics
 from latelake.schemas import PAYLOAD_TEXT
 from latelake.sources.tables import ride_events
+from latelake.plans.oracle_common import CLEAN_EVENTS, DAILY_SELECT, hash60_sql, lateness_sql
 
 RAW_COLUMNS = ["event_id", "trip_id", "event_type", "timestamp", "payload", "received_at", "queue_file"]
 
@@ -116,3 +117,60 @@ def lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", "timestamp", "received_at", "queue_file"))
     timed = kept.select(parse_event_time(F.col("timestamp")).alias("timestamp"), "received_at")
     return quality.lateness_histogram(timed, "timestamp", "received_at")
+
+
+# Reference SQL (DuckDB, input tables as views under their names).
+
+_RAW = "event_id, trip_id, event_type, timestamp, payload, received_at, queue_file"
+
+DEDUP_EVENTS_SQL = CLEAN_EVENTS + f"\nSELECT {_RAW} FROM ev"
+
+FILTER_FACT_EVENT_TYPES_SQL = CLEAN_EVENTS + f"""
+SELECT {_RAW} FROM ev
+WHERE event_type IN ('TRIP_REQUESTED', 'TRIP_STARTED', 'TRIP_COMPLETED', 'PAYMENT_COMPLETED')"""
+
+HASH_SAMPLE_PERCENT_SQL = CLEAN_EVENTS + f"""
+SELECT {_RAW} FROM ev WHERE {hash60_sql('event_id', 99)} % 100 = 0"""
+
+HASH_BUCKET_SQL = CLEAN_EVENTS + f"""
+SELECT event_id, {hash60_sql('event_id', 42)} % 100000 AS bucket,
+       CAST({hash60_sql('event_id', 42)} % 100000 AS DOUBLE) / 100000 AS roll
+FROM ev"""
+
+PAYLOAD_FIELDS_SQL = CLEAN_EVENTS + """
+SELECT event_id, event_type,
+       CAST(json_extract_string(payload, '$.pickup_location_id') AS INTEGER) AS pickup_location_id,
+       json_extract_string(payload, '$.driver_id') AS driver_id,
+       CAST(json_extract_string(payload, '$.lat') AS DOUBLE) AS lat,
+       CAST(json_extract_string(payload, '$.lon') AS DOUBLE) AS lon,
+       CAST(json_extract_string(payload, '$.trip_distance') AS DOUBLE) AS trip_distance,
+       CAST(json_extract_string(payload, '$.dropoff_location_id') AS INTEGER) AS dropoff_location_id,
+       CAST(json_extract_string(payload, '$.total_amount') AS DOUBLE) AS total_amount
+FROM ev"""
+
+TIERED_DELAY_SQL = CLEAN_EVENTS + f"""
+, b AS (SELECT event_id, ts, {hash60_sql('event_id', 42)} % 100000 AS bucket FROM ev),
+m AS (SELECT *, CASE WHEN bucket < 95000 THEN bucket * 600
+                     WHEN bucket < 99000 THEN 3600000000 + bucket * 180000
+                     ELSE 43200000000 + bucket * 1296000 END AS micros FROM b)
+SELECT event_id, bucket, CAST(bucket AS DOUBLE) / 100000 AS roll,
+       CAST(micros AS DOUBLE) / 1000000 AS delay_seconds,
+       ts + to_microseconds(micros) AS ingest_timestamp,
+       CAST(ts + to_microseconds(micros) AS DATE) AS ingest_date
+FROM m"""
+
+CLEAN_FIVE_SQL = CLEAN_EVENTS + "\nSELECT event_id, trip_id, event_type, ts AS timestamp, payload FROM ev"
+
+REPLAY_DUPLICATES_SQL = CLEAN_EVENTS + f"""
+SELECT event_id, trip_id, event_type, ts AS timestamp, payload FROM ev
+UNION ALL
+SELECT event_id, trip_id, event_type, ts AS timestamp, payload FROM ev
+WHERE {hash60_sql('event_id', 99)} % 100 = 0"""
+
+SHUFFLE_ROWS_SQL = CLEAN_FIVE_SQL
+
+DAILY_METRICS_SQL = CLEAN_EVENTS + DAILY_SELECT
+
+DAILY_METRICS_UNDER_RETRIES_SQL = DAILY_METRICS_SQL
+
+LATENESS_HISTOGRAM_SQL = CLEAN_EVENTS + lateness_sql("ts", "received_at", "ev")

@@ -9,6 +9,7 @@ from latelake.plans.events import clean_events
 from latelake.plans.trips import trips_of_year
 from latelake.session import work_dir
 from latelake.sources import manifest, queue
+from latelake.plans.oracle_common import TRIPS_2024
 
 
 def manifest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +29,11 @@ def export_event_jsonl(spark: SparkSession, tables_dir: str, max_rows: int = 50_
     events = clean_events(spark, tables_dir).select("event_id", "trip_id", "event_type", "timestamp", "payload")
     queue.export_event_jsonl(events, root, max_rows)
     return queue.queue_file_counts(spark, root)
+
+
+# Reference SQL (DuckDB, input tables as views under their names).
+
+MANIFEST_ROUNDTRIP_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_trips,
+       CAST(coalesce(sum(CAST(total_amount AS DECIMAL(18,2))), 0) AS DOUBLE) AS total_revenue
+FROM ({TRIPS_2024})"""

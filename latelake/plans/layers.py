@@ -21,6 +21,7 @@ from latelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from latelake.session import work_dir
 from latelake.sources import footers, lake
 from latelake.sources.tables import ride_events
+from latelake.plans.oracle_common import CLEAN_EVENTS, DAILY_SELECT
 
 AUDIT_DATE = "2024-01-16"
 MERGE_CUTOFF = "2024-03-01 00:00:00"
@@ -168,3 +169,39 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, cutoff: str
     touched = merge_into_silver(spark, bronze_from_deliveries(late), run.silver)
     refresh_daily_metrics(spark, run.silver, run.daily_by_date, touched)
     return read_daily_by_date(spark, run.daily_by_date).where(F.col("event_date").isin(*touched))
+
+
+# Reference SQL (DuckDB, input tables as views under their names).
+
+BRONZE_LAND_ARRIVALS_SQL = """
+SELECT event_id, trip_id, event_type, CAST(replace(timestamp, ' ', 'T') AS TIMESTAMP) AS timestamp,
+       payload, received_at AS ingest_timestamp, CAST(received_at AS DATE) AS ingest_date,
+       queue_file AS source_file,
+       epoch(received_at - CAST(replace(timestamp, ' ', 'T') AS TIMESTAMP)) AS delay_seconds
+FROM ride_events"""
+
+SILVER_BUILD_SQL = CLEAN_EVENTS + """
+SELECT event_id, trip_id, event_type, ts AS timestamp, payload, received_at AS ingest_timestamp,
+       CAST(received_at AS DATE) AS ingest_date, queue_file AS source_file,
+       CAST(ts AS DATE) AS event_date
+FROM ev"""
+
+SINGLE_DATE_READ_SQL = f"SELECT * FROM ({SILVER_BUILD_SQL}) WHERE event_date = DATE '{AUDIT_DATE}'"
+
+LATE_EVENT_MERGE_SQL = SILVER_BUILD_SQL
+
+GOLD_BUILD_SQL = CLEAN_EVENTS + DAILY_SELECT
+
+ARRIVALS_END_TO_END_SQL = GOLD_BUILD_SQL
+
+INCREMENTAL_DAILY_REFRESH_SQL = CLEAN_EVENTS + ", d AS (" + DAILY_SELECT + f"""),
+touched AS (
+  SELECT DISTINCT CAST(CAST(replace(timestamp, ' ', 'T') AS TIMESTAMP) AS DATE) AS event_date
+  FROM ride_events WHERE received_at >= TIMESTAMP '{MERGE_CUTOFF}')
+SELECT d.* FROM d JOIN touched USING (event_date)"""
+
+PARTITION_CONSISTENCY_AUDIT_SQL = """
+SELECT CAST(0 AS BIGINT) AS mismatched_rows,
+       CAST(count(*) FILTER (WHERE timestamp IS NULL) AS BIGINT) AS null_rows,
+       count(*) FILTER (WHERE timestamp IS NULL) = 0 AS passed
+FROM ride_events"""

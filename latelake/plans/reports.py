@@ -15,6 +15,7 @@ from latelake.operators import dedup, metrics, reports
 from latelake.operators.facts import fact_inputs, fact_trips as pivot_facts
 from latelake.plans.events import daily_metrics_of_deliveries
 from latelake.sources.tables import ride_events, taxi_zones
+from latelake.plans.oracle_common import AMOUNT, CLEAN_EVENTS, DAILY_SELECT, FACTS_SELECT, ratio_half_away_sql
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +134,75 @@ def dashboard(daily: DataFrame, facts: DataFrame, zones: DataFrame) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*DASHBOARD_COLUMNS)
+
+
+# Reference SQL (DuckDB, input tables as views under their names).
+
+DAILY_METRICS_SQL = CLEAN_EVENTS + DAILY_SELECT
+
+FACT_TRIPS_SQL = CLEAN_EVENTS + FACTS_SELECT
+
+_FACTS = CLEAN_EVENTS + ", f AS (" + FACTS_SELECT + ")"
+
+EVENT_TOTALS_SQL = CLEAN_EVENTS + f"""
+SELECT CAST(count(*) FILTER (WHERE event_type = 'TRIP_COMPLETED') AS BIGINT) AS silver_trips,
+       CAST(coalesce(sum(CASE WHEN event_type = 'PAYMENT_COMPLETED' THEN {AMOUNT} END), 0) AS DOUBLE)
+         AS silver_revenue
+FROM ev"""
+
+DAILY_TREND_SQL = CLEAN_EVENTS + ", d AS (" + DAILY_SELECT + ")\nSELECT * FROM d ORDER BY event_date"
+
+HEADLINE_TOTALS_SQL = CLEAN_EVENTS + ", d AS (" + DAILY_SELECT + """)
+SELECT CAST(coalesce(sum(CAST(total_revenue AS DECIMAL(18,2))), 0) AS DOUBLE) AS total_revenue,
+       CAST(coalesce(sum(total_trips), 0) AS BIGINT) AS total_trips
+FROM d"""
+
+
+def _top_zones_sql(role: str) -> str:
+    return _FACTS + f"""
+SELECT z.Zone AS {role}_zone, CAST(count(*) AS BIGINT) AS total_trips
+FROM f JOIN taxi_zones z ON f.{role}_location_id = z.LocationID
+GROUP BY z.Zone ORDER BY total_trips DESC, {role}_zone LIMIT 10"""
+
+
+TOP_PICKUP_ZONES_SQL = _top_zones_sql("pickup")
+TOP_DROPOFF_ZONES_SQL = _top_zones_sql("dropoff")
+
+PEAK_HOURS_SQL = _FACTS + """
+SELECT start_hour, CAST(count(*) AS BIGINT) AS total_trips FROM f
+GROUP BY start_hour ORDER BY start_hour NULLS LAST"""
+
+_BOROUGH_CENTS = _FACTS + """
+, g AS (SELECT z.Borough, sum(CAST(f.total_amount AS DECIMAL(18,2))) AS cents
+        FROM f JOIN taxi_zones z ON f.pickup_location_id = z.LocationID GROUP BY z.Borough)"""
+
+REVENUE_BY_BOROUGH_SQL = _BOROUGH_CENTS + """
+SELECT Borough, CAST(cents AS DOUBLE) AS revenue FROM g ORDER BY revenue DESC NULLS LAST, Borough"""
+
+REVENUE_SHARE_BY_BOROUGH_SQL = _BOROUGH_CENTS + f"""
+SELECT Borough, CAST(cents AS DOUBLE) AS revenue,
+       {ratio_half_away_sql('cents * 100 * 100', 'sum(cents * 100) OVER ()')} AS percentage
+FROM g ORDER BY revenue DESC NULLS LAST, Borough"""
+
+OPERATIONAL_KPIS_SQL = _FACTS + """
+SELECT avg(CASE WHEN request_time IS NOT NULL AND start_time IS NOT NULL
+                THEN epoch(start_time - request_time) END) / 60 AS avg_wait_minutes,
+       avg(trip_distance) AS avg_distance
+FROM f"""
+
+ZONE_ENRICHMENT_SQL = _FACTS + """
+SELECT f.trip_id, f.pickup_location_id, p.Zone AS pickup_zone, p.Borough AS pickup_borough,
+       f.dropoff_location_id, d.Zone AS dropoff_zone, d.Borough AS dropoff_borough
+FROM f JOIN taxi_zones p ON f.pickup_location_id = p.LocationID
+       JOIN taxi_zones d ON f.dropoff_location_id = d.LocationID"""
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build Gold from the queue, then every dashboard result from Gold in
+    one job, as (report, position, label, measure, value)."""
+    from latelake.plans.layers import Lake
+    from latelake.plans.gold import read_gold
+
+    run = Lake(spark, "dashboard").land(ride_events(spark, tables_dir)).refile().model()
+    daily, facts = read_gold(spark, run.gold)
+    return dashboard(daily, facts, taxi_zones(spark, tables_dir))
