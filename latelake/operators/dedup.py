@@ -1,4 +1,12 @@
-"""Deduplication of retried deliveries."""
+"""Deduplication of retried deliveries.
+
+The kept delivery of an event is the earliest to arrive, then the one from
+the smallest file.  Copies that tie on both are put in a fixed order by
+``event_type``, event time, ``trip_id`` and the MD5 of the payload (NULLs
+last), so every run, task retry and projection keeps the same copy.  A
+projection that drops the payload before the shuffle carries its MD5 in
+``_payload_md5`` instead.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +17,35 @@ from pyspark.sql import functions as F
 
 from latelake.functions import parse_event_time
 
+PAYLOAD_DIGEST = "_payload_md5"
+
+
+def with_payload_digest(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``_payload_md5`` so the payload can be dropped before a dedup."""
+    return df.withColumn(PAYLOAD_DIGEST, F.md5(F.col(payload)))
+
+
+def _tie_breaks(df: DataFrame) -> list[Column]:
+    order = [F.col(c).asc_nulls_last() for c in ("event_type", "timestamp", "trip_id") if c in df.columns]
+    if PAYLOAD_DIGEST in df.columns:
+        order.append(F.col(PAYLOAD_DIGEST).asc_nulls_last())
+    elif "payload" in df.columns:
+        order.append(F.md5(F.col("payload")).asc_nulls_last())
+    return order
+
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep one row per ``key``: the first by ``order``.
+    """Keep one row per ``key``: the first by ``order``, then the tie-breaks.
 
-    The remaining columns break any tie, so the kept row is the same on every
-    run and task retry.  Spark plans the rank filter as a group limit on both
-    sides of one shuffle by key, so at most one row per key and map task is
-    shuffled.  Keys repeat only a few times, so no group is large.
+    Spark plans the rank filter as a group limit on both sides of one shuffle
+    by key, so at most one row per key and map task is shuffled.  Keys repeat
+    only a few times, so no group is large.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    named = {c for c in key}
-    rest = [F.col(c).asc_nulls_last() for c in sorted(df.columns) if c not in named]
-    window = Window.partitionBy(*key).orderBy(*order, *rest)
+    window = Window.partitionBy(*key).orderBy(*order, *_tie_breaks(df))
     return (df.withColumn("_first", F.row_number().over(window))
             .where(F.col("_first") == 1)
-            .drop("_first"))
+            .drop("_first", PAYLOAD_DIGEST))
 
 
 def earliest_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def hash_sample_percent(spark: SparkSession, tables_dir: str, seed: int = 99,
 def hash_bucket(spark: SparkSession, tables_dir: str, seed: int = 42,
                 buckets: int = replay.ROLL_BUCKETS) -> DataFrame:
     """(event_id, bucket, roll) for every event; bucket in 0..99999."""
-    ids = dedup_events(spark, tables_dir).select("event_id")
+    ids = dedup.earliest_deliveries(ride_events(spark, tables_dir).select("event_id", "received_at", "queue_file")).select("event_id")
     return replay.with_hash_bucket(ids, "event_id", buckets, seed).select("event_id", "bucket", "roll")
 
 
@@ -77,8 +77,8 @@ def _clean_five(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tiered_delay(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Per event: hash bucket, roll, tiered delay and the implied ingest time."""
-    ids = dedup.earliest_deliveries(ride_events(spark, tables_dir).select(
-        "event_id", "timestamp", "received_at", "queue_file"))
+    ids = dedup.earliest_deliveries(dedup.with_payload_digest(ride_events(spark, tables_dir)).select(
+        "event_id", "event_type", "timestamp", "trip_id", "received_at", "queue_file", dedup.PAYLOAD_DIGEST))
     timed = ids.select("event_id", parse_event_time(F.col("timestamp")).alias("timestamp"))
     return replay.tiered_delay(timed, seed=seed).select(
         "event_id", "bucket", "roll", "delay_seconds", "ingest_timestamp", "ingest_date")
@@ -98,7 +98,8 @@ def daily_metrics_of_deliveries(deliveries: DataFrame) -> DataFrame:
     """Daily metrics of a delivery log, each event counted once (earliest
     delivery).  Only the columns the metrics need cross the dedup shuffle."""
     narrow = deliveries.select(
-        "event_id", "received_at", "queue_file", "event_type", "timestamp",
+        "event_id", "received_at", "queue_file", "event_type", "timestamp", "trip_id",
+        F.md5(F.col("payload")).alias(dedup.PAYLOAD_DIGEST),
         F.when(F.col("event_type") == PAID, payload_number(F.col("payload"), "total_amount")).alias("paid_amount"))
     kept = dedup.earliest_deliveries(narrow)
     return daily_metrics(kept.withColumn("timestamp", parse_event_time(F.col("timestamp"))))
@@ -113,8 +114,8 @@ def daily_metrics_under_retries(spark: SparkSession, tables_dir: str, seed: int
 
 def lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per lateness bucket (clock hours from event to arrival)."""
-    kept = dedup.earliest_deliveries(ride_events(spark, tables_dir).select(
-        "event_id", "timestamp", "received_at", "queue_file"))
+    kept = dedup.earliest_deliveries(dedup.with_payload_digest(ride_events(spark, tables_dir)).select(
+        "event_id", "event_type", "timestamp", "trip_id", "received_at", "queue_file", dedup.PAYLOAD_DIGEST))
     timed = kept.select(parse_event_time(F.col("timestamp")).alias("timestamp"), "received_at")
     return quality.lateness_histogram(timed, "timestamp", "received_at")
 

@@ -3,7 +3,8 @@
 The reference SQL states, in DuckDB over the input tables registered as views
 under their names, what each query returns; tests compare the Spark result
 with it.  ``CLEAN_EVENTS`` defines ``ev``: one row per event id (earliest
-``received_at``, then smallest ``queue_file``) with the parsed time ``ts``.
+``received_at``, then smallest ``queue_file``) with the parsed time ``ts``; copies
+that tie are ordered by type, time text, trip id and payload MD5, NULLs last.
 """
 
 EVENT_TIME = "CAST(replace(timestamp, ' ', 'T') AS TIMESTAMP)"
@@ -12,7 +13,9 @@ CLEAN_EVENTS = f"""
 WITH ev AS (
   SELECT event_id, trip_id, event_type, timestamp, payload, received_at, queue_file,
          {EVENT_TIME} AS ts
-  FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, queue_file) AS rn
+  FROM (SELECT *, row_number() OVER (
+                 PARTITION BY event_id
+                 ORDER BY received_at, queue_file, event_type, timestamp, trip_id, md5(payload)) AS rn
         FROM ride_events)
   WHERE rn = 1)"""
 

@@ -26,8 +26,8 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facts_of_deliveries(deliveries: DataFrame) -> DataFrame:
     """Trip facts of a delivery log: payload values are typed and narrowed
     before the dedup shuffle, then pivoted per trip."""
-    narrow = fact_inputs(deliveries.select(
-        "event_id", "received_at", "queue_file", "trip_id", "event_type", "timestamp", "payload"))
+    narrow = fact_inputs(dedup.with_payload_digest(deliveries.select(
+        "event_id", "received_at", "queue_file", "trip_id", "event_type", "timestamp", "payload")))
     kept = dedup.earliest_deliveries(narrow).drop("received_at", "queue_file")
     return pivot_facts(kept.withColumn("timestamp", parse_event_time(F.col("timestamp"))))
 
@@ -40,7 +40,8 @@ def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(silver_trips, silver_revenue) over all events, each counted once."""
     narrow = ride_events(spark, tables_dir).select(
-        "event_id", "received_at", "queue_file", "event_type",
+        "event_id", "received_at", "queue_file", "event_type", "timestamp", "trip_id",
+        F.md5(F.col("payload")).alias(dedup.PAYLOAD_DIGEST),
         F.when(F.col("event_type") == metrics.PAID,
                payload_number(F.col("payload"), "total_amount")).alias("paid_amount"))
     return metrics.event_totals(dedup.earliest_deliveries(narrow))
