@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latelake.session import spread
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet`` as a DataFrame (column pruning and
@@ -10,8 +12,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def ride_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event queue as delivered: one row per delivery, retries included."""
-    return read_table(spark, tables_dir, "ride_events")
+    """The event queue as delivered: one row per delivery, retries included.
+
+    Every query parses, hashes or extracts JSON from each delivery before
+    its first shuffle; when the files give fewer splits than cores (a small
+    table in one row group) the rows are spread first so that work runs in
+    parallel.  Large inputs are read as they are."""
+    return spread(read_table(spark, tables_dir, "ride_events"))
 
 
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
