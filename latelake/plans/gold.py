@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latelake.operators.facts import fact_trips
 from latelake.operators.metrics import daily_metrics
+from latelake.sources import lake
 
 DAILY_TABLE = "agg_daily_metrics"
 FACT_TABLE = "fact_trips"
@@ -42,9 +42,10 @@ def refresh_daily_metrics(spark: SparkSession, silver_root: str, daily_root: str
     at ``daily_root``; other dates are left as they were."""
     if not dates:
         return
-    touched = (spark.read.parquet(silver_root)
-               .where(F.col("event_date").isin(*dates))
-               .select("event_date", "event_type", "timestamp", "payload"))
+    touched = lake.read_partitions(spark, silver_root, "event_date", dates)
+    if touched is None:
+        return
+    touched = touched.select("event_date", "event_type", "timestamp", "payload")
     metrics = daily_metrics(touched)
     (metrics.repartition("event_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

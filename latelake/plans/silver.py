@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from latelake.operators.dedup import earliest_by_ingest
 from latelake.schemas import SILVER_COLUMNS
-from latelake.sources import files
+from latelake.sources import lake
 
 
 def bronze_with_lineage(bronze: DataFrame) -> DataFrame:
@@ -74,10 +74,8 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_root: str) -
     if not dates:
         return []
     incoming = batch
-    if files.exists(spark, silver_root):
-        existing = (spark.read.parquet(silver_root)
-                    .where(F.col("event_date").isin(*dates))
-                    .select(*incoming.columns))
-        incoming = existing.unionByName(incoming)
+    existing = lake.read_partitions(spark, silver_root, "event_date", dates)
+    if existing is not None:
+        incoming = existing.select(*incoming.columns).unionByName(incoming)
     write_by_event_date(silver_rows(incoming), silver_root, mode="overwrite", dynamic=True)
     return dates
