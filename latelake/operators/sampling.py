@@ -18,8 +18,9 @@ def sample_per_stratum(df: DataFrame, stratum: str, key: str, n: int, seed: int)
     by key), so it depends only on the data and the seed.  It is found
     without sorting a whole stratum in one task: a histogram of hash
     prefixes per stratum (a partial aggregate) locates the bucket where the
-    ``n``-th row falls; buckets below it are taken whole, and only that one
-    bucket (about size / 65536 rows) is ranked.
+    ``n``-th row falls.  Buckets below it are taken whole and only the rows
+    of that bucket are cut by rank.  Ranking runs per (stratum, bucket)
+    group, each about size / 65536 rows, so no task sorts a whole stratum.
     """
     hashed = (df.withColumn("_h", hash60(F.col(key), seed))
               .withColumn("_b", F.shiftright(F.col("_h"), _BUCKET_SHIFT)))
@@ -30,10 +31,7 @@ def sample_per_stratum(df: DataFrame, stratum: str, key: str, n: int, seed: int)
     needed = (cumulative.where(F.col("_before") < F.lit(n))
               .select(stratum, "_b", "_before", (F.col("_cum") <= F.lit(n)).alias("_whole")))
     candidates = hashed.join(needed, [stratum, "_b"], "inner")
-    whole = candidates.where(F.col("_whole"))
     rank = Window.partitionBy(stratum, "_b").orderBy("_h", key)
-    partial = (candidates.where(~F.col("_whole"))
-               .withColumn("_rank", F.row_number().over(rank))
-               .where(F.col("_rank") <= F.lit(n) - F.col("_before"))
-               .drop("_rank"))
-    return whole.unionByName(partial).drop("_h", "_b", "_before", "_whole")
+    kept = (candidates.withColumn("_rank", F.row_number().over(rank))
+            .where(F.col("_whole") | (F.col("_rank") <= F.lit(n) - F.col("_before"))))
+    return kept.drop("_h", "_b", "_before", "_whole", "_rank")
