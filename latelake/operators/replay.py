@@ -57,7 +57,9 @@ def replay_duplicates(df: DataFrame, key: str = "event_id", seed: int = 99,
 
 
 def shuffle_key(key: str = "event_id", seed: int = 7) -> Column:
-    return hash60(F.col(key), seed)
+    """Seeded 64-bit hash of the key that sets the shuffled order.  Order
+    needs no particular bit pattern, so the cheaper xxhash64 is used."""
+    return F.xxhash64(F.lit(seed), F.col(key))
 
 
 def shuffle_rows(df: DataFrame, key: str = "event_id", seed: int = 7) -> DataFrame:
