@@ -16,7 +16,7 @@ from latelake.operators import dedup, filters, quality, replay
 from latelake.operators.metrics import PAID, daily_metrics
 from latelake.schemas import PAYLOAD_TEXT
 from latelake.sources.tables import ride_events
-from latelake.plans.oracle_common import CLEAN_EVENTS, DAILY_SELECT, hash60_sql, lateness_sql
+from latelake.plans.expected_sql import CLEAN_EVENTS, DAILY_SELECT, hash60_sql, lateness_sql
 
 RAW_COLUMNS = ["event_id", "trip_id", "event_type", "timestamp", "payload", "received_at", "queue_file"]
 
@@ -120,7 +120,7 @@ def lateness_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.lateness_histogram(timed, "timestamp", "received_at")
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 _RAW = "event_id, trip_id, event_type, timestamp, payload, received_at, queue_file"
 

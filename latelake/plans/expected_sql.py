@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference SQL of the queries.
+"""SQL fragments shared by the expected-result SQL of the queries.
 
-The reference SQL states, in DuckDB over the input tables registered as views
+The expected-result SQL states, in DuckDB over the input tables registered as views
 under their names, what each query returns; tests compare the Spark result
 with it.  ``CLEAN_EVENTS`` defines ``ev``: one row per event id (earliest
 ``received_at``, then smallest ``queue_file``) with the parsed time ``ts``; copies

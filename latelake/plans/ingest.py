@@ -9,7 +9,7 @@ from latelake.plans.events import clean_events
 from latelake.plans.trips import trips_of_year
 from latelake.session import work_dir
 from latelake.sources import manifest, queue
-from latelake.plans.oracle_common import TRIPS_2024
+from latelake.plans.expected_sql import TRIPS_2024
 
 
 def manifest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def export_event_jsonl(spark: SparkSession, tables_dir: str, max_rows: int = 50_
     return queue.queue_file_counts(spark, root)
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 MANIFEST_ROUNDTRIP_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_trips,

@@ -21,7 +21,7 @@ from latelake.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
 from latelake.session import work_dir
 from latelake.sources import footers, lake
 from latelake.sources.tables import ride_events
-from latelake.plans.oracle_common import CLEAN_EVENTS, DAILY_SELECT
+from latelake.plans.expected_sql import CLEAN_EVENTS, DAILY_SELECT
 
 AUDIT_DATE = "2024-01-16"
 MERGE_CUTOFF = "2024-03-01 00:00:00"
@@ -171,7 +171,7 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, cutoff: str
     return read_daily_by_date(spark, run.daily_by_date).where(F.col("event_date").isin(*touched))
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 BRONZE_LAND_ARRIVALS_SQL = """
 SELECT event_id, trip_id, event_type, CAST(replace(timestamp, ' ', 'T') AS TIMESTAMP) AS timestamp,

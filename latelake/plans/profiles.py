@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from latelake.functions import parse_event_time
 from latelake.operators import dedup
-from latelake.plans.oracle_common import CLEAN_EVENTS
+from latelake.plans.expected_sql import CLEAN_EVENTS
 from latelake.sources.tables import ride_events
 
 LIFECYCLE = {
@@ -80,7 +80,7 @@ def late_arrival_by_event_date(spark: SparkSession, tables_dir: str) -> DataFram
                  (F.max(delay) / F.lit(3600)).cast("double").alias("max_delay_hours")))
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 TRIP_LIFECYCLE_COMPLETENESS_SQL = CLEAN_EVENTS + """
 , c AS (

@@ -17,7 +17,7 @@ from latelake.plans.events import daily_metrics_of_deliveries
 from latelake.plans.gold import read_gold
 from latelake.plans.layers import Lake
 from latelake.sources.tables import ride_events, taxi_zones
-from latelake.plans.oracle_common import AMOUNT, CLEAN_EVENTS, DAILY_SELECT, FACTS_SELECT, ratio_half_away_sql
+from latelake.plans.expected_sql import AMOUNT, CLEAN_EVENTS, DAILY_SELECT, FACTS_SELECT, ratio_half_away_sql
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def dashboard(daily: DataFrame, facts: DataFrame, zones: DataFrame) -> DataFrame
     return out.select(*DASHBOARD_COLUMNS)
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 DAILY_METRICS_SQL = CLEAN_EVENTS + DAILY_SELECT
 

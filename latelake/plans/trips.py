@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latelake.operators import eventlog, filters, metrics, sampling
 from latelake.operators.facts import fact_trips
 from latelake.sources.tables import trip_records
-from latelake.plans.oracle_common import TRIPS_2024, hash60_sql
+from latelake.plans.expected_sql import TRIPS_2024, hash60_sql
 
 SAMPLE_PER_MONTH = 70_000
 SAMPLE_SEED = 2024
@@ -65,7 +65,7 @@ def fact_trips_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_trips(trips_to_event_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, input tables as views under their names).
+# Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 FILTER_TRIP_YEAR_SQL = TRIPS_2024
 

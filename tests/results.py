@@ -32,7 +32,7 @@ def normalized(rows, columns, json_columns=(), places=6):
 
 
 def assert_same(df, con, sql, ordered=False, json_columns=("payload",)):
-    """Assert that a DataFrame equals the rows of reference SQL."""
+    """Assert that a DataFrame equals the rows of expected-result SQL."""
     rel = con.sql(sql)
     expected_cols = rel.columns
     assert [c.lower() for c in df.columns] == [c.lower() for c in expected_cols], (df.columns, expected_cols)
