@@ -120,3 +120,36 @@ SELECT CAST(ts AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE epoch(received_at - ts) > 48 * 3600) AS BIGINT) AS over_48_hours,
        max(epoch(received_at - ts)) / 3600 AS max_delay_hours
 FROM ev GROUP BY 1"""
+
+
+def driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver id of the assignment events: trips assigned, and how many
+    of those trips completed or were cancelled.  Each trip's outcome is
+    aggregated once and joined to its assignments by trip id."""
+    kept = dedup.earliest_deliveries(dedup.with_payload_digest(ride_events(spark, tables_dir)).select(
+        "event_id", "trip_id", "event_type", "timestamp", "received_at", "queue_file", dedup.PAYLOAD_DIGEST,
+        F.when(F.col("event_type") == "DRIVER_ASSIGNED",
+               F.get_json_object("payload", "$.driver_id")).alias("driver_id")))
+    outcome = (kept.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+               .agg((F.count_if(F.col("event_type") == "TRIP_COMPLETED") > 0).alias("_done"),
+                    (F.count_if(F.col("event_type") == "TRIP_CANCELLED") > 0).alias("_cancelled")))
+    assigned = (kept.where((F.col("event_type") == "DRIVER_ASSIGNED") & F.col("trip_id").isNotNull())
+                .select("trip_id", "driver_id").distinct())
+    return (assigned.join(outcome, "trip_id", "inner").groupBy("driver_id")
+            .agg(F.count(F.lit(1)).cast("long").alias("trips_assigned"),
+                 F.count_if("_done").cast("long").alias("trips_completed"),
+                 F.count_if("_cancelled").cast("long").alias("trips_cancelled")))
+
+
+DRIVER_ACTIVITY_SQL = CLEAN_EVENTS + """
+, outcome AS (
+  SELECT trip_id, count(*) FILTER (WHERE event_type = 'TRIP_COMPLETED') > 0 AS done,
+         count(*) FILTER (WHERE event_type = 'TRIP_CANCELLED') > 0 AS cancelled
+  FROM ev WHERE trip_id IS NOT NULL GROUP BY trip_id),
+assigned AS (
+  SELECT DISTINCT trip_id, json_extract_string(payload, '$.driver_id') AS driver_id
+  FROM ev WHERE event_type = 'DRIVER_ASSIGNED' AND trip_id IS NOT NULL)
+SELECT driver_id, CAST(count(*) AS BIGINT) AS trips_assigned,
+       CAST(count(*) FILTER (WHERE done) AS BIGINT) AS trips_completed,
+       CAST(count(*) FILTER (WHERE cancelled) AS BIGINT) AS trips_cancelled
+FROM assigned JOIN outcome USING (trip_id) GROUP BY driver_id"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latelake.functions import parse_event_time, payload_number
+from latelake.functions import exact_sum, parse_event_time, payload_number
 from latelake.operators import dedup, metrics, reports
 from latelake.operators.facts import fact_inputs, fact_trips as pivot_facts
 from latelake.plans.events import daily_metrics_of_deliveries
@@ -206,3 +206,43 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Lake(spark, "dashboard").land(ride_events(spark, tables_dir)).refile().model()
     daily, facts = read_gold(spark, run.gold)
     return dashboard(daily, facts, taxi_zones(spark, tables_dir))
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per (month of start, pickup zone name, dropoff zone
+    name): the origin-destination matrix behind the zone reports.  Facts
+    whose start, pickup or dropoff zone is missing drop out."""
+    facts = fact_trips(spark, tables_dir).where(F.col("start_time").isNotNull())
+    zones = taxi_zones(spark, tables_dir)
+    both = reports.join_zones(
+        reports.join_zones(facts, zones, "pickup_location_id", "pickup_zone", "_pb"),
+        zones, "dropoff_location_id", "dropoff_zone", "_db")
+    return (both.groupBy(F.trunc(F.to_date("start_time"), "month").alias("month"), "pickup_zone", "dropoff_zone")
+            .agg(F.count(F.lit(1)).cast("long").alias("total_trips"),
+                 exact_sum(F.col("total_amount")).cast("double").alias("revenue")))
+
+
+def hourly_revenue_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup borough and start hour: the peak-hours
+    report split by borough (NULL borough and NULL hour are groups)."""
+    joined = reports.join_zones(fact_trips(spark, tables_dir), taxi_zones(spark, tables_dir),
+                                "pickup_location_id", zone_name="_zone")
+    return (joined.groupBy("Borough", "start_hour")
+            .agg(F.count(F.lit(1)).cast("long").alias("total_trips"),
+                 exact_sum(F.col("total_amount")).cast("double").alias("revenue")))
+
+
+ZONE_PAIR_FLOWS_SQL = _FACTS + """
+SELECT CAST(date_trunc('month', CAST(f.start_time AS DATE)) AS DATE) AS month, p.Zone AS pickup_zone,
+       d.Zone AS dropoff_zone, CAST(count(*) AS BIGINT) AS total_trips,
+       CAST(sum(CAST(f.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM f JOIN taxi_zones p ON f.pickup_location_id = p.LocationID
+       JOIN taxi_zones d ON f.dropoff_location_id = d.LocationID
+WHERE f.start_time IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+HOURLY_REVENUE_BY_BOROUGH_SQL = _FACTS + """
+SELECT z.Borough, f.start_hour, CAST(count(*) AS BIGINT) AS total_trips,
+       CAST(sum(CAST(f.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM f JOIN taxi_zones z ON f.pickup_location_id = z.LocationID
+GROUP BY 1, 2"""
