@@ -46,7 +46,8 @@ def hash_sample_percent(spark: SparkSession, tables_dir: str, seed: int = 99,
 def hash_bucket(spark: SparkSession, tables_dir: str, seed: int = 42,
                 buckets: int = replay.ROLL_BUCKETS) -> DataFrame:
     """(event_id, bucket, roll) for every event; bucket in 0..99999."""
-    ids = dedup.earliest_deliveries(ride_events(spark, tables_dir).select("event_id", "received_at", "queue_file")).select("event_id")
+    arrivals = ride_events(spark, tables_dir).select("event_id", "received_at", "queue_file")
+    ids = dedup.earliest_deliveries(arrivals).select("event_id")
     return replay.with_hash_bucket(ids, "event_id", buckets, seed).select("event_id", "bucket", "roll")
 
 
