@@ -35,14 +35,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
 
 
-def spread(df: DataFrame, factor: int = 1) -> DataFrame:
-    """Repartition round-robin when the input has fewer partitions than cores.
+# Inputs with fewer splits than this are small enough to spread cheaply.
+SMALL_INPUT_SPLITS = 32
 
-    Small inputs often arrive as one file with one row group; expanding them
-    (one trip -> many events) would then run in a single task.  Large inputs
-    already have enough splits and are left alone, so no shuffle is added.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin when the input arrives in very few splits.
+
+    Small inputs often arrive as one file with one row group; parsing,
+    hashing or expanding them (one trip -> many events) would then run in a
+    single task.  Only inputs with fewer than ``SMALL_INPUT_SPLITS`` splits
+    (and fewer splits than cores) are spread, to at most that many
+    partitions, so the shuffle stays small.  Anything larger already runs in
+    parallel and is left alone.
     """
-    target = max(1, spark_parallelism(df.sparkSession) * factor)
+    target = min(spark_parallelism(df.sparkSession), SMALL_INPUT_SPLITS)
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
