@@ -93,7 +93,8 @@ def gps_pings(trips: DataFrame, pickup: str = "tpep_pickup_datetime",
     otherwise.  Nothing is capped.
 
     Offsets are generated in two steps, chunks first and then pings inside a
-    chunk, so a meter left running for days never builds one huge array.
+    chunk, so a meter left running for days never builds one huge array, and
+    its chunks are spread over tasks.
     """
     d = rounded_duration_seconds(F.col(pickup), F.col(dropoff))
     count = F.when(d > 0, F.ceil(d / F.lit(step_seconds))).otherwise(0).cast("long")
@@ -101,11 +102,17 @@ def gps_pings(trips: DataFrame, pickup: str = "tpep_pickup_datetime",
     base = (spread(trips)
             .select("trip_id", F.col(pickup).alias("_pickup"), count.alias("_pings"))
             .where(F.col("_pings") > 0))
-    chunks = base.select(
-        "trip_id", "_pickup", "_pings",
-        F.explode(F.sequence(F.lit(0).cast("long"),
-                             F.ceil(F.col("_pings") / F.lit(pings_per_chunk)).cast("long") - 1)
-                  ).alias("_chunk"))
+    # Almost every trip fits one chunk and is expanded where it is read.  The
+    # rare long meters are cut into chunks that are hashed over partitions,
+    # so one meter left running for weeks is expanded by many tasks.
+    short = base.where(F.col("_pings") <= pings_per_chunk).withColumn("_chunk", F.lit(0).cast("long"))
+    long = (base.where(F.col("_pings") > pings_per_chunk)
+            .select("trip_id", "_pickup", "_pings",
+                    F.explode(F.sequence(F.lit(0).cast("long"),
+                                         F.ceil(F.col("_pings") / F.lit(pings_per_chunk)).cast("long") - 1)
+                              ).alias("_chunk"))
+            .repartition("trip_id", "_chunk"))
+    chunks = short.unionByName(long)
     first = F.col("_chunk") * F.lit(chunk_span)
     last = F.least(first + F.lit(chunk_span - step_seconds),
                    (F.col("_pings") - 1) * F.lit(step_seconds))
