@@ -50,13 +50,21 @@ def spread(df: DataFrame) -> DataFrame:
     parallel and is left alone.
     """
     target = min(spark_parallelism(df.sparkSession), SMALL_INPUT_SPLITS)
-    if df.rdd.getNumPartitions() < target:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read inputs as they are.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
 
 def spark_parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return SMALL_INPUT_SPLITS
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
