@@ -255,3 +255,26 @@ def test_stream_merge_matches_batch_silver(spark, scratch):
     assert got.where("event_id = 'e0-1'").first().source_file == "events_0.jsonl"
     daily = {r.event_date: r.total_trips for r in spark.read.parquet(f"{scratch}/daily").collect()}
     assert daily == {dt.date(2024, 1, 15): 2, dt.date(2024, 1, 16): 2, dt.date(2024, 1, 17): 2}
+
+
+def test_stream_dedup_removes_retries_and_drops_very_late_rows(spark, scratch):
+    from latelake.streaming.dedup import run_stream_dedup
+
+    incoming, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    t = D(2024, 1, 20, 12, 0, 0)
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(eid, "t", "GPS_PING", ts.isoformat(), None, ts + dt.timedelta(minutes=1), "events_1.jsonl")
+             for eid, ts in rows], DELIVERY)
+
+    now = int(dt.datetime.now().timestamp())
+    _release(spark, batch([("a", t)]), incoming, "b1.parquet", now - 30)
+    _release(spark, batch([("a", t), ("c", t - dt.timedelta(hours=90))]), incoming, "b2.parquet", now - 20)
+    _release(spark, batch([("d", t - dt.timedelta(hours=90)), ("e", t - dt.timedelta(hours=10))]),
+             incoming, "b3.parquet", now - 10)
+    run_stream_dedup(spark, incoming, out, ck)
+    kept = sorted(r.event_id for r in spark.read.parquet(out).collect())
+    # Batch 3 is judged by the watermark of batch 1's events (t - 49 h): d is
+    # too late, e is not; c came while no watermark was in force yet.
+    assert kept == ["a", "c", "e"]
