@@ -1,7 +1,7 @@
 """Self-checks of the lake: lateness profile, reconciliation and layout audits.
 
 Every check returns its verdict as rows; a failed check is a row with
-``passed`` false, not an exception.  Only aggregates reach the driver.
+``passed`` false, not an exception.  Only aggregates reach the Spark driver.
 """
 
 from __future__ import annotations
