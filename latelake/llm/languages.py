@@ -150,7 +150,7 @@ def learn_languages(labelled: DataFrame, language: str = "lang", text: str = "te
     languages only. Rows with a null language or text teach nothing.
     """
     found: dict[str, list[bytes]] = {}
-    for row in sampled_texts(labelled, language, text, TEXTS_PER_LANGUAGE).toLocalIterator():
+    for row in sampled_texts(labelled, language, TEXTS_PER_LANGUAGE, text).toLocalIterator():
         symbols = letter_bytes(pa.array([row.text]))[0].tobytes()
         # Long texts give no more than their share.
         found.setdefault(row.label, []).append(symbols[: SYMBOLS_PER_LANGUAGE // 10])

@@ -122,15 +122,15 @@ def score_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(curve[0], 1e-3)), float(curve[1])
 
 
-def learn_quality(labelled: DataFrame, label: str = "quality", text: str = "text") -> QualityModel:
-    """Fit a model to rows labelled 1 (good) and 0 (bad).
+def learn_quality(texts: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", text: str = "text") -> QualityModel:
+    """Fit a model to texts that ``labels`` marks as 1 (good) or 0 (bad).
 
     Up to 3000 distinct texts of each label are drawn. A quarter of them does
     not shape the weights, but the curve that turns margins into scores. Other
     labels, null labels and null texts teach nothing; without both labels
     every text scores the share of good ones, or one half.
     """
-    drawn = sampled_texts(labelled.where(F.col(label).isin(0, 1)), label, text, TEXTS_PER_LABEL)
+    drawn = sampled_texts(texts, label, TEXTS_PER_LABEL, text, labels.where(F.col(label).isin(0, 1)), key)
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         numbers, bounds = features(texts)

@@ -26,9 +26,7 @@ def _with_fold(found: DataFrame) -> DataFrame:
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
     """A model of ``labels.quality``, learned from the texts that are not held out."""
-    texts = read_table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    return quality.learn_quality(texts.join(labels, "doc_id"))
+    return quality.learn_quality(read_table(spark, tables_dir, "documents").where(~held_out()), read_table(spark, tables_dir, "labels"))
 
 
 def language_model(spark: SparkSession, tables_dir: str) -> languages.LanguageModel:

@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sampled_texts(labelled: DataFrame, label: str, text: str, most: int) -> DataFrame:
+def sampled_texts(texts: DataFrame, label: str, most: int, text: str = "text",
+                  labels: DataFrame | None = None, key: str = "doc_id") -> DataFrame:
     """Up to ``most`` distinct texts of each label, the same ones on every run.
 
-    They are those with the smallest hashes. Labels and texts that are null
-    are left out, and so are further copies of a text. Returns label and text.
+    The label is a column of ``texts``, or of ``labels``, which then shares
+    ``key`` with it. The texts drawn are those with the smallest hashes, and
+    only hashes are shuffled to find them. Null labels and texts are left out,
+    and so are further copies of a text. Returns label and text.
     """
-    rows = (labelled.select(F.col(label).alias("label"), F.col(text).alias("text"))
-            .where("label IS NOT NULL AND text IS NOT NULL")
-            .withColumn("place", F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5))
+    place = (F.xxhash64(text) / F.lit(2.0 ** 64) + 0.5).alias("place")
+    if labels is None:
+        rows = texts.where(F.col(text).isNotNull()).select(F.col(label).alias("label"), place)
+    else:
+        rows = (texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), place)
+                .join(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key"))
+    rows = rows.where("label IS NOT NULL")
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
     # Twice the wanted share, and some, so that copies and chance leave enough.
-    near = rows.join(counts, "label").where(F.col("place") <= (2.0 * most + 50) / F.col("rows"))
-    distinct = near.groupBy("label", "place").agg(F.first("text").alias("text"))
+    near = rows.join(counts, "label").where(F.col("place") <= (2.0 * most + 50) / F.col("rows")).select("label", "place").distinct()
     order = Window.partitionBy("label").orderBy("place")
-    return distinct.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("label", "text")
+    drawn = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("label", "place")
+    # At most ``most`` rows of two numbers for each label.
+    found = texts.select(F.col(text).alias("text"), place).join(F.broadcast(drawn), "place")
+    return found.groupBy("label", "place").agg(F.first("text").alias("text")).select("label", "text")
