@@ -77,3 +77,29 @@ def headline_totals(daily: DataFrame) -> DataFrame:
 def daily_trend(daily: DataFrame) -> DataFrame:
     """The daily series in ascending date order (no gaps filled)."""
     return daily.select("event_date", "total_trips", "total_revenue").orderBy(F.col("event_date").asc_nulls_last())
+
+
+def payment_anomalies(events: DataFrame) -> DataFrame:
+    """Trips with something odd about their payments, one row per trip id.
+
+    ``events`` hold each event once, with ``paid_amount`` on payments.  A
+    negative amount is a refund; any other payment is a charge, also without
+    an amount.  A trip is listed if it has two charges or more
+    (``paid_twice``), a charge but no completion (``not_completed``) or a
+    refund (``refunded``).
+    """
+    paid, amount = F.col("event_type") == PAID, F.col("paid_amount")
+    refund = paid & F.coalesce(amount < 0, F.lit(False))
+
+    def total(which):
+        return F.coalesce(exact_sum(F.when(which, amount)), F.lit(0)).cast("double")
+
+    trips = events.where(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
+        F.count_if(paid & ~refund).alias("charges"), F.count_if(refund).alias("refunds"),
+        F.count_if(F.col("event_type") == COMPLETED).alias("completions"),
+        total(paid & ~refund).alias("charged_amount"), total(refund).alias("refunded_amount"))
+    return trips.select(
+        "trip_id", (F.col("charges") > 1).alias("paid_twice"),
+        ((F.col("charges") > 0) & (F.col("completions") == 0)).alias("not_completed"),
+        (F.col("refunds") > 0).alias("refunded"), "charges", "charged_amount", "refunded_amount",
+    ).where("paid_twice OR not_completed OR refunded")

@@ -1,6 +1,6 @@
 """Dashboard reports over the trip facts and daily metrics.
 
-Zones are a fixed lookup, so they are broadcast after a size check; every
+Zones are a small lookup, which Spark broadcasts by its file size; every
 report is a group-by whose partial aggregates are combined map-side.
 """
 
@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelake.functions import CENTS, exact_sum, ratio_half_away, seconds_between
-from latelake.session import bounded_broadcast
-
-ZONE_BROADCAST_LIMIT = 100_000
 
 
 def join_zones(facts: DataFrame, zones: DataFrame, id_column: str,
@@ -24,8 +21,7 @@ def join_zones(facts: DataFrame, zones: DataFrame, id_column: str,
         F.col("LocationID").alias("_zone_id"),
         F.col("Zone").alias(zone_name or "Zone"),
         F.col("Borough").alias(borough_name or "Borough"))
-    joined = facts.join(bounded_broadcast(lookup, ZONE_BROADCAST_LIMIT),
-                        facts[id_column] == F.col("_zone_id"), "inner")
+    joined = facts.join(lookup, facts[id_column] == F.col("_zone_id"), "inner")
     return joined.drop("_zone_id")
 
 
@@ -92,6 +88,18 @@ def operational_kpis(facts: DataFrame) -> DataFrame:
         F.avg(F.col("trip_distance").cast("decimal(28,8)")).cast("double").alias("avg_distance"))
 
 
+def wait_times(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Waits from request to start, in minutes, per pickup zone name and start
+    hour: trips, mean and exact 90th percentile (interpolated linearly).
+    Facts need a trip id and both times; ids without a zone drop out."""
+    both = facts.where("trip_id IS NOT NULL AND request_time IS NOT NULL AND start_time IS NOT NULL")
+    wait = seconds_between(F.col("request_time"), F.col("start_time")).cast("double") / F.lit(60)
+    named = join_zones(both, zones, "pickup_location_id", "pickup_zone").withColumn("_wait", wait)
+    return named.groupBy("pickup_zone", "start_hour").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("_wait").alias("avg_wait_minutes"),
+        F.percentile("_wait", F.lit(0.9)).alias("p90_wait_minutes"))
+
+
 def zone_enrichment(facts: DataFrame, zones: DataFrame) -> DataFrame:
     """Facts whose pickup and dropoff ids both name a zone, with both zones'
     names and boroughs."""
@@ -104,5 +112,5 @@ def zone_enrichment(facts: DataFrame, zones: DataFrame) -> DataFrame:
 
 __all__ = [
     "CENTS", "join_zones", "top_zones", "peak_hours", "revenue_by_borough",
-    "share_of_total", "revenue_share_by_borough", "operational_kpis", "zone_enrichment",
+    "share_of_total", "revenue_share_by_borough", "operational_kpis", "wait_times", "zone_enrichment",
 ]

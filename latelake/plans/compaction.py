@@ -20,6 +20,8 @@ from latelake.sources import files
 
 # Rows per output file; a partition with more rows is split evenly.
 MAX_ROWS_PER_FILE = 2_000_000
+# Share of the limit that the groups of a split partition have on average, so that none spills over.
+FILL = 0.9
 
 
 def _file_counts(spark: SparkSession, root: str, key: str) -> DataFrame:
@@ -49,8 +51,8 @@ def compact_partitions(spark: SparkSession, root: str, key: str = "event_date",
     ensure_checkpoint_dir(spark)
     before = before.checkpoint(eager=True)
 
-    groups = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(max_rows_per_file))).cast("int")
-    salted = (table.join(F.broadcast(before.select(key, groups.alias("_groups"))), key, "inner")
+    groups = F.greatest(F.lit(1), F.when(F.col("rows") > max_rows_per_file, F.ceil(F.col("rows") / F.lit(FILL * max_rows_per_file))).otherwise(1)).cast("int")
+    salted = (table.join(before.select(key, groups.alias("_groups")), key, "inner")
               .withColumn("_salt", F.pmod(F.xxhash64(*sort_by), F.col("_groups")))
               .drop("_groups"))
     (salted.repartition(key, "_salt")

@@ -39,6 +39,21 @@ def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts_of_deliveries(ride_events(spark, tables_dir))
 
 
+def wait_time_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and 90th-percentile wait per pickup zone and start hour."""
+    return reports.wait_times(facts_of_deliveries(ride_events(spark, tables_dir)), taxi_zones(spark, tables_dir))
+
+
+def payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips paid twice, paid without completing, or refunded."""
+    narrow = ride_events(spark, tables_dir).select(
+        "event_id", "received_at", "queue_file", "event_type", "timestamp", "trip_id",
+        F.md5(F.col("payload")).alias(dedup.PAYLOAD_DIGEST),
+        F.when(F.col("event_type") == metrics.PAID,
+               payload_number(F.col("payload"), "total_amount")).alias("paid_amount"))
+    return metrics.payment_anomalies(dedup.earliest_deliveries(narrow))
+
+
 def event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(silver_trips, silver_revenue) over all events, each counted once."""
     narrow = ride_events(spark, tables_dir).select(

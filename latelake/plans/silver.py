@@ -7,12 +7,14 @@ delivery of each event, so reruns, replays and compaction never double rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelake.operators.dedup import earliest_by_ingest
 from latelake.schemas import SILVER_COLUMNS
-from latelake.sources import lake
+from latelake.sources import files, lake
 
 
 def bronze_with_lineage(bronze: DataFrame) -> DataFrame:
@@ -58,24 +60,59 @@ def touched_dates(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(F.to_date("timestamp").alias("d")).distinct().collect()]
 
 
+def filed_dates(spark: SparkSession, batch: DataFrame, silver_root: str) -> list:
+    """Event dates under which Silver already has events of ``batch``.  Reads
+    only the ids and the date of Silver's rows."""
+    if not files.exists(spark, silver_root):
+        return []
+    filed = spark.read.parquet(silver_root).select("event_id", "event_date")
+    return [r[0] for r in filed.join(batch.select("event_id"), "event_id", "left_semi")
+            .select("event_date").distinct().collect()]
+
+
+def undo_interrupted_merge(spark: SparkSession, silver_root: str) -> None:
+    """Put back the dates that a stopped merge had moved aside."""
+    for folder in files.folders(spark, f"{silver_root}.aside-*/event_date=*"):
+        aside, _, name = folder.rpartition("/")
+        if files.exists(spark, f"{silver_root}/{name}"):
+            files.rename(spark, f"{silver_root}/{name}", f"{aside.replace('.aside-', '.undone-')}/{name}")
+        files.rename(spark, folder, f"{silver_root}/{name}")
+
+
+def _swap_dates(spark: SparkSession, silver_root: str, staging: str, aside: str, dates: list) -> None:
+    for name in (lake.partition_folder("event_date", d) for d in dates):
+        if files.exists(spark, f"{silver_root}/{name}"):
+            files.rename(spark, f"{silver_root}/{name}", f"{aside}/{name}")
+        if files.exists(spark, f"{staging}/{name}"):
+            files.rename(spark, f"{staging}/{name}", f"{silver_root}/{name}")
+    files.remove_tree(spark, aside)
+    files.remove_tree(spark, staging)
+
+
 def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_root: str) -> list:
     """Fold Bronze-shaped ``batch`` rows into Silver at ``silver_root``.
 
-    Only the event dates the batch touches are read and rewritten: existing
-    rows of those dates are unioned with the batch, deduplicated by event id
-    (the earliest delivery wins, so an already-filed event keeps its copy)
-    and written back with a dynamic partition overwrite.  Merging the same
-    batch again yields the same rows, before or after compaction.  Returns
-    the touched dates.
+    Rewrites the event dates that the batch names, and those under which its
+    events are already filed: a retry may carry another event time.  Their
+    rows are deduplicated with the batch by event id, and the earliest delivery
+    wins, so merging a batch again yields the same rows.
+
+    The new dates are written beside Silver first.  Then each old date is moved
+    aside and its new copy into place, and the old copies are deleted last.  A
+    merge that stops in between is undone by the next one; run it again with
+    the same batch.  One merge may run at a time.  Returns the rewritten dates.
     """
+    undo_interrupted_merge(spark, silver_root)
     batch = batch.select("event_id", "trip_id", "event_type", "timestamp", "payload",
                          "ingest_timestamp", "ingest_date", "source_file")
-    dates = touched_dates(batch)
+    dates = sorted({*touched_dates(batch), *filed_dates(spark, batch, silver_root)}, key=str)
     if not dates:
         return []
     incoming = batch
     existing = lake.read_partitions(spark, silver_root, "event_date", dates)
     if existing is not None:
         incoming = existing.select(*incoming.columns).unionByName(incoming)
-    write_by_event_date(silver_rows(incoming), silver_root, mode="overwrite", dynamic=True)
+    run = uuid.uuid4().hex[:12]
+    write_by_event_date(silver_rows(incoming), f"{silver_root}.next-{run}")
+    _swap_dates(spark, silver_root, f"{silver_root}.next-{run}", f"{silver_root}.aside-{run}", dates)
     return dates

@@ -1,11 +1,10 @@
-"""Session-level helpers: shared work folders, parallelism and guarded broadcasts."""
+"""Session-level helpers: the shared folder for working tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,46 +32,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point SparkContext checkpoints at the shared root if they are unset."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
-
-
-# Inputs with fewer splits than this are small enough to spread cheaply.
-SMALL_INPUT_SPLITS = 32
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin when the input arrives in very few splits.
-
-    Small inputs often arrive as one file with one row group; parsing,
-    hashing or expanding them (one trip -> many events) would then run in a
-    single task.  Only inputs with fewer than ``SMALL_INPUT_SPLITS`` splits
-    (and fewer splits than cores) are spread, to at most that many
-    partitions, so the shuffle stays small.  Anything larger already runs in
-    parallel and is left alone.
-    """
-    target = min(spark_parallelism(df.sparkSession), SMALL_INPUT_SPLITS)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read inputs as they are.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
-
-
-def spark_parallelism(spark: SparkSession) -> int:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return SMALL_INPUT_SPLITS
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged, so the join falls back to a shuffle join chosen by Spark.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

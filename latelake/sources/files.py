@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order."""
+    fs, hpattern = _hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpattern) or [])
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file or folder; fails if the target exists or the move fails."""
     fs, hsrc = _hadoop_path(spark, src)

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from latelake.session import spread
 from latelake.sources.files import list_data_files
 
 # Ship this module's functions to the Python workers by value, so executors
@@ -70,5 +69,5 @@ def _footer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def parquet_footers(spark: SparkSession, root: str) -> DataFrame:
     """(file, row_group, column, num_rows, compressed_bytes) for every column
     chunk of every Parquet data file under ``root``."""
-    paths = spread(list_data_files(spark, root).select("path"))
+    paths = list_data_files(spark, root).select("path")
     return paths.mapInArrow(_footer_rows, FOOTER_SCHEMA)

@@ -9,12 +9,12 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed zones from a CSV with a header row.
 
     Quoted labels keep their blanks and case, ``N/A`` and ``Unknown`` stay
-    text, an empty unquoted field is NULL, and CRLF line ends leave no
+    text, an empty unquoted field is NULL and a quoted one empty text, and CRLF line ends leave no
     carriage return behind.  Malformed lines fail the job.
     """
     return (spark.read.schema(ZONES)
             .option("header", "true")
             .option("mode", "FAILFAST")
-            .option("nullValue", "")
+            .option("nullValue", "\0")
             .option("quote", '"')
             .csv(path))

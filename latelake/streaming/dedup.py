@@ -14,7 +14,7 @@ DEDUP_HORIZON = "49 hours"
 
 def run_stream_dedup(spark: SparkSession, incoming: str, out_root: str, checkpoint: str,
                      horizon: str = DEDUP_HORIZON, source_format: str = "parquet",
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int | None = None) -> None:
     """Keep the first delivery of each event id across micro-batches.
 
     The watermark trails the largest event time seen in earlier batches by

@@ -9,7 +9,7 @@ from latelake.streaming.source import delivery_stream
 
 
 def run_bronze_ingest(spark: SparkSession, incoming: str, bronze_root: str, checkpoint: str,
-                      source_format: str = "parquet", files_per_batch: int = 1) -> None:
+                      source_format: str = "parquet", files_per_batch: int | None = None) -> None:
     """Land every delivery that has arrived in ``incoming`` into Bronze,
     partitioned by ingest date, then stop.
 

@@ -6,6 +6,10 @@ import datetime as dt
 import json
 import math
 
+import duckdb
+
+TABLES = ("ride_events", "trip_records", "taxi_zones")
+
 
 def _norm(v, places):
     if v is None or (isinstance(v, float) and math.isnan(v)):
@@ -43,3 +47,11 @@ def assert_same(df, con, sql, ordered=False, json_columns=("payload",)):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
     assert not bad, f"{len(bad)} rows differ; first {bad[0]}"
+
+
+def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con

@@ -221,3 +221,44 @@ def test_schema_types(spark):
     types = {f.name: f.dataType for f in fact.schema.fields}
     assert types["start_hour"] == T.LongType() and types["pickup_location_id"] == T.IntegerType()
     assert types["request_time"] == T.TimestampNTZType()
+
+
+def test_payment_anomalies(spark):
+    """Made-up payments: each trip shows one kind of oddity, t5 and t6 none."""
+    rows = [("a", "t1", "TRIP_COMPLETED", None), ("b", "t1", "PAYMENT_COMPLETED", 5.0), ("c", "t1", "PAYMENT_COMPLETED", 5.0),
+            ("d", "t2", "PAYMENT_COMPLETED", 7.25), ("e", "t3", "TRIP_COMPLETED", None), ("f", "t3", "PAYMENT_COMPLETED", -3.5),
+            ("g", "t4", "PAYMENT_COMPLETED", None), ("h", "t5", "TRIP_COMPLETED", None), ("i", "t5", "PAYMENT_COMPLETED", 1.0),
+            ("j", "t6", "TRIP_CANCELLED", None), ("k", None, "PAYMENT_COMPLETED", -1.0)]
+    events = spark.createDataFrame(rows, "event_id string, trip_id string, event_type string, paid_amount double")
+    found = {r.trip_id: tuple(r)[1:] for r in metrics.payment_anomalies(events).collect()}
+    assert found == {"t1": (True, False, False, 2, 10.0, 0.0), "t2": (False, True, False, 1, 7.25, 0.0),
+                     "t3": (False, False, True, 0, 0.0, -3.5), "t4": (False, True, False, 1, 0.0, 0.0)}
+
+
+def test_wait_times(spark):
+    start = D(2024, 1, 1, 8)
+    rows = [("t1", start, start + dt.timedelta(minutes=m), 8, 1) for m in (1, 2, 4)] + [("t2", start, start, 8, 99), ("t3", None, start, 8, 1)]
+    facts_ = spark.createDataFrame(rows, "trip_id string, request_time timestamp_ntz, start_time timestamp_ntz, start_hour long, pickup_location_id int")
+    zones = spark.createDataFrame([(1, "Dock", "B")], "LocationID int, Zone string, Borough string")
+    row = reports.wait_times(facts_, zones).collect()
+    assert len(row) == 1 and row[0].pickup_zone == "Dock" and row[0].trips == 3
+    assert row[0].avg_wait_minutes == pytest.approx(7 / 3) and row[0].p90_wait_minutes == pytest.approx(3.6)
+
+
+def test_event_log_reads_trips_once_and_starts_no_job(spark, scratch):
+    trips_df(spark, [(1, D(2024, 1, 15, 9), D(2024, 1, 15, 9, 5), 1, 2, 1.5, 20.50)]).write.parquet(f"{scratch}/trips")
+    trips = spark.read.parquet(f"{scratch}/trips")
+    spark.sparkContext.setJobGroup("plan", "building the event log")
+    log = eventlog.trips_to_event_log(trips)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan")
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and log.count() == 10
+
+
+def test_quoted_empty_zone_label_is_text(spark, scratch):
+    from latelake.sources.zones import read_zone_csv
+
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/zones.csv", "w") as file:
+        file.write('LocationID,Borough,Zone,service_zone\n1,"","A b",\n')
+    assert [tuple(r) for r in read_zone_csv(spark, f"{scratch}/zones.csv").collect()] == [(1, "", "A b", None)]

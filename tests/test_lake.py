@@ -17,7 +17,7 @@ from latelake.plans import layers, reports, trips
 from latelake.plans.bronze import bronze_from_deliveries, land_arrivals
 from latelake.plans.compaction import compact_partitions
 from latelake.plans.silver import build_silver, merge_into_silver
-from latelake.sources import footers, manifest, queue, zones
+from latelake.sources import files, footers, manifest, queue, zones
 from latelake.streaming.ingest import run_bronze_ingest
 from latelake.streaming.merge import run_silver_merge
 
@@ -273,8 +273,55 @@ def test_stream_dedup_removes_retries_and_drops_very_late_rows(spark, scratch):
     _release(spark, batch([("a", t), ("c", t - dt.timedelta(hours=90))]), incoming, "b2.parquet", now - 20)
     _release(spark, batch([("d", t - dt.timedelta(hours=90)), ("e", t - dt.timedelta(hours=10))]),
              incoming, "b3.parquet", now - 10)
-    run_stream_dedup(spark, incoming, out, ck)
+    run_stream_dedup(spark, incoming, out, ck, files_per_batch=1)
     kept = sorted(r.event_id for r in spark.read.parquet(out).collect())
     # Batch 3 is judged by the watermark of batch 1's events (t - 49 h): d is
     # too late, e is not; c came while no watermark was in force yet.
     assert kept == ["a", "c", "e"]
+
+
+def _bronze_row(event_id, event_time, arrival, file="f1"):
+    return (event_id, "t1", "GPS_PING", event_time, None, arrival, arrival.date(), file)
+
+
+def _merge(spark, root, *rows):
+    schema = ("event_id string, trip_id string, event_type string, timestamp timestamp_ntz, payload string, "
+              "ingest_timestamp timestamp_ntz, ingest_date date, source_file string")
+    return merge_into_silver(spark, spark.createDataFrame(list(rows), schema), root)
+
+
+def test_retry_with_another_event_date_stays_one_row(spark, scratch):
+    """A made-up retry that carries another event time than the first delivery."""
+    root, day = f"{scratch}/silver", dt.datetime
+    _merge(spark, root, _bronze_row("e1", day(2024, 1, 2), day(2024, 1, 2, 5)), _bronze_row("e2", day(2024, 1, 2), day(2024, 1, 2, 5)))
+    _merge(spark, root, _bronze_row("e1", day(2024, 1, 9), day(2024, 1, 9, 5)))
+    _merge(spark, root, _bronze_row("e2", day(2024, 1, 1), day(2024, 1, 1, 5)))
+    assert {(r.event_id, str(r.event_date)) for r in spark.read.parquet(root).collect()} == {("e1", "2024-01-02"), ("e2", "2024-01-01")}
+    assert spark.read.parquet(root).count() == 2
+
+
+def test_rows_without_event_time_survive_the_next_merge(spark, scratch):
+    root, day = f"{scratch}/silver", dt.datetime
+    _merge(spark, root, _bronze_row("e0", day(2024, 1, 1), day(2024, 1, 1)), _bronze_row("e1", None, day(2024, 1, 2)))
+    _merge(spark, root, _bronze_row("e2", None, day(2024, 1, 3)))
+    assert sorted(r.event_id for r in spark.read.parquet(root).collect()) == ["e0", "e1", "e2"]
+
+
+def test_merge_stopped_while_dates_are_swapped_loses_nothing(spark, scratch, monkeypatch):
+    root, day = f"{scratch}/silver", dt.datetime
+    _merge(spark, root, _bronze_row("e1", day(2024, 1, 1), day(2024, 1, 1)), _bronze_row("e2", day(2024, 1, 2), day(2024, 1, 2)))
+    move, moves = files.rename, []
+
+    def stop_after_three(session, src, dst):
+        if len(moves) == 3:
+            raise OSError("stopped")
+        moves.append(src)
+        move(session, src, dst)
+
+    late = _bronze_row("e3", day(2024, 1, 1), day(2024, 1, 3)), _bronze_row("e4", day(2024, 1, 2), day(2024, 1, 3))
+    monkeypatch.setattr(files, "rename", stop_after_three)
+    with pytest.raises(OSError):
+        _merge(spark, root, *late)
+    monkeypatch.setattr(files, "rename", move)
+    _merge(spark, root, *late)
+    assert sorted(r.event_id for r in spark.read.parquet(root).collect()) == ["e1", "e2", "e3", "e4"]
