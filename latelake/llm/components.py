@@ -14,18 +14,23 @@ def _minimum(pairs: DataFrame) -> DataFrame:
     return pairs.join(lows, "a")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node ``a`` has one ``b``, which points nowhere itself."""
+    ends = edges.select("a", F.lit(1).alias("out"), F.lit(0).alias("into")).union(edges.select("b", F.lit(0), F.lit(1)))
+    unsettled = ends.groupBy("a").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where("out > 1 OR out = 1 AND into = 1")
+    return unsettled.isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node that it is connected with, for all nodes in ``links`` (a, b).
 
     Every round points the greater neighbours of each node to its least
-    neighbour, then the lesser ones, until nothing changes. Rounds grow with
+    neighbour, then the lesser ones, until all point to their root. Rounds grow with
     the logarithm of the longest chain. Nodes with countless links are handled
     by partial minima and joins that Spark can split.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = None
-    while (now := tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())) != before and now[0]:
-        before = now
+    while not _settled(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         greater = _minimum(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lesser = _minimum(greater)
