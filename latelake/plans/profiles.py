@@ -5,7 +5,7 @@ or file costs one partial row per task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latelake.functions import parse_event_time
@@ -51,13 +51,15 @@ def queue_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = ride_events(spark, tables_dir)
     digest = F.md5(F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                           for c in raw.columns]))
-    rows = raw.select("event_id", "received_at", "queue_file", digest.alias("_row"))
-    first_file = (rows.groupBy("event_id")
-                  .agg(F.min_by("queue_file", F.struct("received_at", "queue_file")).alias("_first_file")))
-    per_event = (rows.groupBy("queue_file", "event_id")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("_row").alias("_distinct_rows")))
-    joined = per_event.join(first_file, "event_id", "inner")
-    return joined.groupBy("queue_file").agg(
+    rows = raw.where(F.col("event_id").isNotNull()).select("event_id", "queue_file", digest.alias("_row"),
+                                                           F.struct("received_at", "queue_file").alias("_arrival"))
+    # Ids repeat a few times only; dealt by id once, every step below stays in place.
+    copies = (rows.repartition("event_id").groupBy("event_id", "queue_file", "_row")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_arrival").alias("_arrival")))
+    per_file = (copies.groupBy("event_id", "queue_file")
+                .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct_rows"), F.min("_arrival").alias("_arrival")))
+    first_file = F.min("_arrival").over(Window.partitionBy("event_id"))["queue_file"]
+    return per_file.withColumn("_first_file", first_file).groupBy("queue_file").agg(
         F.sum("_n").cast("long").alias("deliveries"),
         F.count(F.lit(1)).cast("long").alias("distinct_events"),
         F.sum(F.col("_n") - 1).cast("long").alias("repeats_in_file"),
@@ -124,18 +126,19 @@ FROM ev GROUP BY 1"""
 
 def driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver id of the assignment events: trips assigned, and how many
-    of those trips completed or were cancelled.  Each trip's outcome is
-    aggregated once and joined to its assignments by trip id."""
+    of those trips completed or were cancelled.  One group per trip holds its
+    outcome and its drivers."""
     kept = dedup.earliest_deliveries(dedup.with_payload_digest(ride_events(spark, tables_dir)).select(
         "event_id", "trip_id", "event_type", "timestamp", "received_at", "queue_file", dedup.PAYLOAD_DIGEST,
         F.when(F.col("event_type") == "DRIVER_ASSIGNED",
                F.get_json_object("payload", "$.driver_id")).alias("driver_id")))
-    outcome = (kept.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
-               .agg((F.count_if(F.col("event_type") == "TRIP_COMPLETED") > 0).alias("_done"),
-                    (F.count_if(F.col("event_type") == "TRIP_CANCELLED") > 0).alias("_cancelled")))
-    assigned = (kept.where((F.col("event_type") == "DRIVER_ASSIGNED") & F.col("trip_id").isNotNull())
-                .select("trip_id", "driver_id").distinct())
-    return (assigned.join(outcome, "trip_id", "inner").groupBy("driver_id")
+    # A struct keeps an assignment whose driver is NULL, which a set of plain ids would lose.
+    drivers = F.collect_set(F.when(F.col("event_type") == "DRIVER_ASSIGNED", F.struct("driver_id")))
+    trips = (kept.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
+             .agg((F.count_if(F.col("event_type") == "TRIP_COMPLETED") > 0).alias("_done"),
+                  (F.count_if(F.col("event_type") == "TRIP_CANCELLED") > 0).alias("_cancelled"),
+                  drivers.alias("_drivers")))
+    return (trips.select("_done", "_cancelled", F.inline("_drivers")).groupBy("driver_id")
             .agg(F.count(F.lit(1)).cast("long").alias("trips_assigned"),
                  F.count_if("_done").cast("long").alias("trips_completed"),
                  F.count_if("_cancelled").cast("long").alias("trips_cancelled")))

@@ -115,14 +115,11 @@ DASHBOARD_COLUMNS = ["report", "position", "label", "measure", "value"]
 def _ranked(df: DataFrame, report: str, label, measures: dict[str, str], order) -> DataFrame:
     """Flatten a small report into (report, position, label, measure, value)."""
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    base = df.select(position.alias("position"), label.cast("string").alias("label"),
-                     *[F.col(c).cast("double").alias(name) for name, c in measures.items()])
-    stacked = None
-    for name in measures:
-        part = base.select(F.lit(report).alias("report"), "position", "label",
-                           F.lit(name).alias("measure"), F.col(name).alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(c).cast("double").alias("value"))
+                       for name, c in measures.items()])
+    return df.select(F.lit(report).alias("report"), position.alias("position"),
+                     label.cast("string").alias("label"), values.alias("_values")
+                     ).select("report", "position", "label", F.inline("_values"))
 
 
 def dashboard(daily: DataFrame, facts: DataFrame, zones: DataFrame) -> DataFrame:

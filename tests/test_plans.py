@@ -48,3 +48,8 @@ def test_metrics_do_not_shuffle_payloads(spark, small_tables):
     for block in blocks:
         inputs = next(line for line in block.splitlines() if line.startswith("Input"))
         assert "payload#" not in inputs and "_payload_md5" in inputs
+
+
+@pytest.mark.parametrize("job", [profiles.queue_retry_profile, profiles.driver_activity], ids=lambda j: j.__name__)
+def test_profiles_read_the_queue_once(spark, small_tables, job):
+    assert _plan(job(spark, small_tables)).count("FileScan") == 1
