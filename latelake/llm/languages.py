@@ -12,6 +12,7 @@ Texts are parsed in segments, all segments of a block side by side in numpy.
 from __future__ import annotations
 
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,36 +36,38 @@ _LETTERS[97:123] = _LETTERS[128:] = True
 
 
 def suffix_automaton(symbols: bytes, size: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``symbols`` (each below ``size``), -1 for none."""
-    following: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
+    """Transitions of the suffix automaton of ``symbols`` (each below ``size``), -1 for none.
+
+    All transitions lie in one flat array, a row for each state: workers keep
+    the memory of millions of small objects long after these are gone.
+    """
+    blank = array("i", [-1]) * size
+    following = array("i", blank)
+    link, length, last = array("i", [-1]), array("i", [0]), 0
     for symbol in symbols:
-        state = len(following)
-        following.append({})
+        state = len(link)
+        following.extend(blank)
         link.append(0)
         length.append(length[last] + 1)
         p = last
-        while p != -1 and symbol not in following[p]:
-            following[p][symbol] = state
+        while p != -1 and following[p * size + symbol] == -1:
+            following[p * size + symbol] = state
             p = link[p]
         if p != -1:
-            q = following[p][symbol]
+            q = following[p * size + symbol]
             if length[p] + 1 == length[q]:
                 link[state] = q
             else:
-                clone = len(following)
-                following.append(following[q].copy())
+                clone = len(link)
+                following.extend(following[q * size : (q + 1) * size])
                 link.append(link[q])
                 length.append(length[p] + 1)
-                while p != -1 and following[p].get(symbol) == q:
-                    following[p][symbol] = clone
+                while p != -1 and following[p * size + symbol] == q:
+                    following[p * size + symbol] = clone
                     p = link[p]
                 link[q] = link[state] = clone
         last = state
-    table = np.full((len(following), size), -1, np.int32)
-    for state, edges in enumerate(following):
-        table[state, list(edges.keys())] = list(edges.values())
-    return table
+    return np.frombuffer(following, np.int32).reshape(-1, size)
 
 
 def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +103,7 @@ class LanguageModel:
             start = np.where(table[0] < 0, 0, table[0])
             step = np.where(table < 0, start[None, :] * 2 + 1, table * 2)
             step[:, -1] = np.arange(len(table)) * 2
-            steps.append(step.astype(np.int32).ravel())
+            steps.append(step.ravel())
         return symbol, steps
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +140,7 @@ class LanguageModel:
         return [self.languages[b] if x else UNKNOWN for b, x in zip(best, lettered)], np.where(lettered, 1 / against, 0.0)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tables(model: LanguageModel) -> tuple[np.ndarray, list[np.ndarray]]:
     return model.tables()
 

@@ -38,14 +38,17 @@ def measured(docs: DataFrame, key: str, text: str, measure: Measure, fields: str
 
 
 def kept(docs: DataFrame, text: str, test: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text passes ``test`` (a boolean for each text)."""
+    """The rows of ``docs``, all columns, whose text passes ``test`` (a boolean for each text).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch, text):
-                yield block.filter(test(block.column(text)))
+    Python reads the texts and returns the booleans; the rows stay in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.concat_arrays([pa.array([], pa.bool_()), *(test(block.column("text")) for block in blocks(batch, "text"))])
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(passes(F.col(text).cast("string")))
 
 
 def strings(texts: pa.Array) -> list[str]:
