@@ -55,7 +55,7 @@ def distinct_sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[li
     seen: set[int] = set()
     for _, numbers, sets in numbered_sets(batches, length):
         fresh = {n: s for n, s in zip(numbers, sets) if n and n not in seen}
-        seen = (seen if len(seen) < 1_000_000 else set()) | fresh.keys()
+        seen = (seen if len(seen) < 200_000 else set()) | fresh.keys()
         yield list(fresh.items())
 
 

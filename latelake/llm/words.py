@@ -89,7 +89,10 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``limit`` bytes in ``column``, one row at least."""
+    """Slices of a batch with about ``limit`` bytes in ``column``, one row at least.
+
+    After the last, Arrow gives back what it no longer uses; workers live long.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total, start = np.cumsum(sizes), 0
     while start < len(sizes):
@@ -97,6 +100,7 @@ def blocks(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(total, used + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array, kind: np.ndarray) -> Words:
