@@ -10,8 +10,11 @@ number d + 1. Whichever d of them the other set lacks, a shared rare shingle
 or a shared pair remains.
 
 The number of cells follows the size class of the set (powers of two), so that
-pairs stay about as few as single shingles would be. A set whose similar sets
-may fall into the next size class is indexed for both.
+pairs stay about as few as single shingles would be. It is below half the set's
+size, so that the shared shingles of two similar sets outnumber the cells. A set
+whose similar sets may fall into the next size class is indexed for both. Only a
+set that a single shared shingle can make similar to another is indexed by its
+frequent shingles one by one as well.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def most_missing(n: int, percent: int) -> int:
 
 def cell_pairs(shingles: np.ndarray, need: int, size_class: int) -> np.ndarray:
     """Signatures of the pairs that the frequent shingles add, for one size class."""
-    cells = max(1, (1 << size_class) // 2)
+    cells = max(1, ((1 << size_class) - 1) // 2)
     cell = shingles % np.uint64(cells)
     repeats = np.ones(len(cell), np.int64)
     repeats[np.unique(cell, return_index=True)[1]] = 0
@@ -51,7 +54,8 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     n = len(shingles)
     need = most_missing(n, percent) + 1
     rare = shingles[~frequent][:need]
-    if len(rare) == need or need == 1:
-        return rare if len(rare) else shingles[:1]
+    if len(rare) == need:
+        return rare
     own, largest = n.bit_length() - 1, (n * 100 // percent).bit_length() - 1
-    return np.concatenate([rare, *(cell_pairs(shingles[frequent], need - len(rare), k) for k in range(own, largest + 1))])
+    single = shingles if need == n else rare
+    return np.concatenate([single, *(cell_pairs(shingles[frequent], need - len(rare), k) for k in range(own, largest + 1))])

@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from latelake.llm import archives, contamination, encoding, languages, licenses, near_duplicates, quality, shards, token_counts, vectors
+from latelake.llm import (archives, contamination, encoding, languages, licenses, near_duplicates, quality, shards, signatures, token_counts,
+                          vectors)
 from latelake.llm.vocabulary import tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, score double, node string, shard string"
@@ -90,6 +91,20 @@ def brute_groups(rows, length, percent):
     return sorted((str(r.doc_id), str(len(s)), str(least.get(g) if s else r.doc_id)) for r, s, g in zip(rows, sets, group))
 
 
+@pytest.mark.parametrize("percent", [50, 51, 67, 80, 90, 100])
+def test_similar_sets_share_a_signature(percent):
+    pick = np.random.default_rng(percent)
+    for share in (0.0, 0.5, 0.9, 1.0):
+        universe = np.unique(pick.integers(1, 1 << 63, 60, dtype=np.uint64))
+        frequent = universe[pick.random(len(universe)) < share]
+        for size in [*range(1, 21), 40]:
+            for _ in range(30):
+                large = np.sort(pick.choice(universe, size, replace=False))
+                small = np.sort(pick.choice(large, -(-size * percent // 100), replace=False))
+                a, b = (signatures.signatures(s, np.isin(s, frequent), percent) for s in (large, small))
+                assert len(large) == len(small) or np.isin(a, b).any()
+
+
 @pytest.mark.parametrize("length, percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_groups_match_all_pairs(spark, length, percent):
     pick, texts = random.Random(5), list(ODD)
@@ -99,6 +114,8 @@ def test_similar_groups_match_all_pairs(spark, length, percent):
             for _ in range(pick.randint(0, 4)):
                 w[pick.randrange(len(w))] = pick.choice("xyz")
             texts.append(" ".join(w))
+    short = "and one last text that links its variants"
+    texts += [short, *(f"{short} end{i}" for i in range(100))]  # only the short text links the longer ones
     docs = documents(spark, texts)
     found = near_duplicates.similar_groups(docs, length, percent)
     want = brute_groups(docs.collect(), length, percent)
