@@ -21,10 +21,10 @@ def sampled_texts(texts: DataFrame, label: str, most: int, text: str = "text",
     else:
         rows = (texts.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), place)
                 .join(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key"))
-    rows = rows.where("label IS NOT NULL")
-    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    # Twice the wanted share, and some, so that copies and chance leave enough.
-    near = rows.join(counts, "label").where(F.col("place") <= (2.0 * most + 50) / F.col("rows")).select("label", "place").distinct()
+    distinct = rows.where("label IS NOT NULL").select("label", "place").distinct()
+    counts = distinct.groupBy("label").agg(F.count(F.lit(1)).alias("texts"))
+    # Twice the wanted share, and some, so that chance leaves enough.
+    near = distinct.join(F.broadcast(counts), "label").where(F.col("place") <= (2.0 * most + 50) / F.col("texts")).select("label", "place")
     order = Window.partitionBy("label").orderBy("place")
     drawn = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).select("label", "place")
     # At most ``most`` rows of two numbers for each label.

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from latelake.llm import (archives, contamination, encoding, languages, licenses, near_duplicates, quality, shards, signatures, token_counts,
+from latelake.llm import (archives, contamination, encoding, languages, licenses, near_duplicates, quality, sampling, shards, signatures, token_counts,
                           vectors)
 from latelake.llm.vocabulary import tokenizer_path
 
@@ -238,6 +238,14 @@ def test_quality_of_unseen_texts(spark):
     assert sum(unseen) >= 0.9 * len(unseen) and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_copies_do_not_thin_out_a_sample(spark):
+    texts = spark.range(40_000).selectExpr("id AS doc_id", "id % 2 AS label", "IF(id < 39000, 'one page', concat('text ', id)) AS text")
+    drawn = sampling.sampled_texts(texts, "label", 20).collect()
+    assert Counter(r.label for r in drawn) == {0: 20, 1: 20} and len({(r.label, r.text) for r in drawn}) == 40
+    labels = texts.select("doc_id", "label")
+    assert Counter(r.label for r in sampling.sampled_texts(texts.drop("label"), "label", 20, labels=labels).collect()) == {0: 20, 1: 20}
+
+
 def test_empty_tables(spark, scratch):
     docs = documents(spark, ["a", "b"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
