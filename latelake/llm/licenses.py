@@ -17,28 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from latelake.llm.license_wording import NOTICES
 from latelake.llm.texts import measured
 from latelake.llm.words import LETTERS_AND_DIGITS, word_hashes, words
 
-#: Label and wording. The first three name license families; the others are
-#: notices of one license, whose versions and titles may vary as marked.
+#: Label and wording of the names of license families.
 FAMILIES = (
     ("mit", "MIT License"),
     ("apache", "Apache License"),
     ("gpl", "General Public License"),
 )
-NOTICES = (
-    ("mit-notice", "Released under the <<beginOptional>>terms of the<<endOptional>> MIT License"),
-    ("mit-text", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-                 "<<beginOptional>>this software and associated documentation files<<endOptional>>"
-                 "<<var;most=12>> to deal in the Software without restriction"),
-    ("apache-2.0", "Licensed under the Apache License<<beginOptional>>, Version<<endOptional>> 2.0"),
-    ("gpl-3.0", "<<beginOptional>>GNU<<endOptional>> General Public License<<beginOptional>>, "
-                "version<<endOptional>> 3<<beginOptional>> or <<var;most=1>> later version<<endOptional>>"),
-    ("gpl-2.0", "<<beginOptional>>GNU<<endOptional>> General Public License<<beginOptional>>, "
-                "version<<endOptional>> 2<<beginOptional>> or <<var;most=1>> later version<<endOptional>>"),
-    ("cc-by-nc-4.0", "under <<beginOptional>>a <<endOptional>><<beginOptional>>Creative Commons <<endOptional>>CC BY-NC 4.0"),
-)
 _MARKS = re.compile(r"<<(beginOptional|endOptional|var;most=(\d+))>>")
 
 
@@ -146,6 +134,8 @@ def scan_licenses(docs: DataFrame, families: tuple[tuple[str, str], ...] = FAMIL
     starts (from 0; null without any); base_labels, the families found; labels,
     the families and notices found (both distinct, sorted and joined by
     commas); and score, the share of the text's words that are part of a match.
+    A notice within a longer one is a part of it ("General Public License" of
+    "Lesser General Public License") and is not listed by itself.
     A null or empty text has no words and scores 0. Each row gives one row.
     """
     templates = (*families, *notices)
@@ -154,13 +144,18 @@ def scan_licenses(docs: DataFrame, families: tuple[tuple[str, str], ...] = FAMIL
         compiled = _compiled(templates)
         found = words(texts, LETTERS_AND_DIGITS)
         counts, owner = np.diff(found.bounds), found.owner()
-        rows = [[0, None, None, set(), set(), 0, 0] for _ in counts]
+        rows = [[0, None, None, set(), set(), 0, 0, 0] for _ in counts]
         for place in np.flatnonzero(np.isin(found.hashes, compiled.entries)).tolist():
             text_number = owner[place]
             row, begin = rows[text_number], int(found.bounds[text_number])
             matches = compiled.matches(found.hashes, place, int(found.bounds[text_number + 1]))
+            notice_end = row[7]
             for label, end in matches.items():
-                if label < len(families):
+                if label >= len(families):
+                    if end <= notice_end:
+                        continue
+                    row[7] = max(end, row[7])
+                else:
                     row[0] += 1
                     row[1] = place - begin if row[1] is None else row[1]
                     row[2] = place - begin
@@ -168,7 +163,7 @@ def scan_licenses(docs: DataFrame, families: tuple[tuple[str, str], ...] = FAMIL
                 row[4].add(compiled.names[label])
                 row[5] += max(0, end - max(place, row[6]))
                 row[6] = max(end, row[6])
-        n, first, last, base, labels, covered, _ = zip(*rows)
+        n, first, last, base, labels, covered, _, _ = zip(*rows)
         return [pa.array(counts, pa.int64()), pa.array(n, pa.int64()), pa.array(first, pa.int64()), pa.array(last, pa.int64()),
                 pa.array([",".join(sorted(x)) for x in base], pa.string()), pa.array([",".join(sorted(x)) for x in labels], pa.string()),
                 pa.array(np.array(covered) / np.maximum(counts, 1), pa.float64())]
