@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ class WordEncoder:
         self.ranks = {pair: rank for rank, pair in reversed(list(enumerate(vocabulary.merges)))}
         self.letters = byte_letters()
         self.end = vocabulary.parsed["model"].get("end_of_word_suffix") or ""
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.known: dict[str, tuple[str, int]] = {}
         tokenizer = vocabulary.tokenizer
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = splitter(bare, lambda text: [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)])
@@ -96,13 +96,12 @@ class WordEncoder:
         return self.split(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def _learn(self, word: str) -> None:
-        """Remember a word's ids and tokens; an added token comes with a line break, which no word has."""
-        tokens = [word[1:]] if word[0] == "\n" else self.parts(word)
-        ids = [self.vocabulary.added[word[1:]]] if word[0] == "\n" else [self.ids[t] for t in tokens]
-        self.known[word] = " ".join(map(str, ids)), " ".join(tokens), len(tokens)
+        """Remember a word's ids; an added token comes with a line break, which no word has."""
+        ids = [self.vocabulary.added[word[1:]]] if word[0] == "\n" else [self.ids[t] for t in self.parts(word)]
+        self.known[word] = " ".join(map(str, ids)), len(ids)
 
-    def encode(self, text: str) -> tuple[str, str, int]:
-        """The ids, joined by blanks, their tokens, joined likewise, and their number."""
+    def encode(self, text: str) -> tuple[str, int]:
+        """The ids, joined by blanks, and their number."""
         words = self.words(text)
         if len(self.known) > REMEMBERED:
             self.known = {}
@@ -110,13 +109,13 @@ class WordEncoder:
             if word not in self.known:
                 self._learn(word)
         if not words:
-            return "", "", 0
-        ids, tokens, counts = zip(*map(self.known.__getitem__, words))
-        return " ".join(ids), " ".join(tokens), sum(counts)
+            return "", 0
+        ids, counts = zip(*map(self.known.__getitem__, words))
+        return " ".join(ids), sum(counts)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of token ids: this kind of vocabulary joins its tokens by blanks."""
-        return " ".join(self.names[i] for i in ids)
+        return " ".join(map(self.names.__getitem__, ids))
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -156,21 +155,22 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, key: str = "doc_id") ->
     return encoded.select(key, "ids").mapInArrow(run, encoded.select(key, encoded[key].cast("string").alias("text")).schema)
 
 
+def digests(encoder: WordEncoder, texts: list[str]) -> list[pa.Array]:
+    """Number of tokens, digest of the ids and digest of the text decoded from these ids, for each text."""
+    n, ids, decoded = [], [], []
+    for found, count in map(encoder.encode, texts):
+        n.append(count)
+        ids.append(hashlib.sha256(found.encode()).hexdigest())
+        decoded.append(hashlib.sha256(encoder.decode(map(int, found.split())).encode()).hexdigest())
+    return [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+
+
 def encoding_digests(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Digests of every text's encoding and of its decoding.
 
     Returns the key, n_tokens, ids_sha256 (of the decimal ids, joined by
-    blanks) and decoded_sha256 (of the decoded text), both in hexadecimal.
+    blanks) and decoded_sha256 (of the text decoded from them), both in hexadecimal.
     Null and empty texts have no tokens and the digests of empty texts. Each
     row gives one row, repeated rows and null keys included.
     """
-
-    def make(encoder: WordEncoder, texts: list[str]) -> list[pa.Array]:
-        n, ids, decoded = [], [], []
-        for found, tokens, count in map(encoder.encode, texts):
-            n.append(count)
-            ids.append(hashlib.sha256(found.encode()).hexdigest())
-            decoded.append(hashlib.sha256(tokens.encode()).hexdigest())
-        return [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
-
-    return _with_encoder(docs, vocabulary_path, key, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
+    return _with_encoder(docs, vocabulary_path, key, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)

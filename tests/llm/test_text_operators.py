@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from latelake.llm import (archives, contamination, encoding, languages, licenses, near_duplicates, quality, sampling, shards, signatures, token_counts,
                           vectors)
-from latelake.llm.vocabulary import tokenizer_path
+from latelake.llm.vocabulary import Vocabulary, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, score double, node string, shard string"
 
@@ -73,6 +73,14 @@ def test_encoding_and_decoding_match_the_library(spark):
     assert rows_of(encoding.decode_ids(encoding.encode_texts(docs, path), path), "doc_id", "text") == sorted(texts)
 
 
+def test_decoded_digests_come_from_the_ids():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = encoding.WordEncoder(Vocabulary(file.read()))
+    encoder.names[int(encoder.encode("one")[0].split()[0])] = "another"
+    decoded = encoding.digests(encoder, ["one"])[2].to_pylist()
+    assert decoded == [hashlib.sha256(b"another").hexdigest()]
+
+
 def brute_groups(rows, length, percent):
     sets = []
     for r in rows:
