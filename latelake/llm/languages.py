@@ -145,19 +145,27 @@ def _tables(model: LanguageModel) -> tuple[np.ndarray, list[np.ndarray]]:
     return model.tables()
 
 
+def equal_shares(texts: list[bytes], most: int) -> bytes:
+    """The texts' openings, joined by 0, ``most`` symbols at most; what short texts leave goes to longer ones."""
+    parts, left = [], most + 1
+    for i, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        parts.append(text[: max(0, left // (len(texts) - i) - 1)])
+        left -= len(parts[-1]) + 1
+    return b"\0".join(parts)
+
+
 def learn_languages(labelled: DataFrame, language: str = "lang", text: str = "text") -> LanguageModel:
     """Keep some text of every language of ``labelled``.
 
     Up to 200 distinct texts of each language are drawn and, of these, up to
-    40,000 symbols kept, so the model's size depends on the number of
+    40,000 symbols kept, an equal share of each text, so the model's size depends on the number of
     languages only. Rows with a null language or text teach nothing.
     """
     found: dict[str, list[bytes]] = {}
     for row in sampled_texts(labelled, language, TEXTS_PER_LANGUAGE, text).toLocalIterator():
         symbols = letter_bytes(pa.array([row.text]))[0].tobytes()
-        # Long texts give no more than their share.
-        found.setdefault(row.label, []).append(symbols[: SYMBOLS_PER_LANGUAGE // 10])
-    texts = {k: b"\0".join(sorted(v))[:SYMBOLS_PER_LANGUAGE] for k, v in found.items()}
+        found.setdefault(row.label, []).append(symbols[:SYMBOLS_PER_LANGUAGE])
+    texts = {k: equal_shares(v, SYMBOLS_PER_LANGUAGE) for k, v in found.items()}
     texts = {k: v for k, v in texts.items() if re.search(rb"[^\0]", v)}
     return LanguageModel(tuple(sorted(texts)), tuple(texts[k] for k in sorted(texts)))
 

@@ -307,6 +307,13 @@ def test_languages_of_unseen_texts(spark):
     assert languages.in_known_language(tested, model).count() == len(rows)
 
 
+def test_every_drawn_text_shapes_a_language(spark):
+    openings = [f"{a}{b}{a}{a}{b}" for a in "abcdefghij" for b in "klmno"]
+    table = spark.createDataFrame([(f"{o} {'long text ' * 800}", "xx") for o in openings], "text string, lang string")
+    model = languages.learn_languages(table)
+    assert all(o.encode() in model.texts[0] for o in openings) and len(model.texts[0]) <= languages.SYMBOLS_PER_LANGUAGE
+
+
 def test_quality_of_unseen_texts(spark):
     good = sentences(21, 120)
     junk = [" ".join([t.split()[0]] * 12) if i % 2 else t.upper().replace(" ", "!! ") + "!!" for i, t in enumerate(sentences(22, 120))]
