@@ -18,7 +18,7 @@ from latelake.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a known language."""
+    """Drop documents without a letter, which get no language; text in a language never learned stays."""
     return languages.in_known_language(docs, language_model(spark, sf_dir))
 
 

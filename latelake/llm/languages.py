@@ -186,9 +186,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id"
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text is in one of the model's languages.
+    """The rows of ``docs``, all columns, whose text gets one of the model's languages.
 
-    Null texts and texts without a letter go; every other text is kept.
+    Null texts and texts without a letter go. Every other text is kept, also
+    one in a language that the model never learned: it gets the nearest one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return kept(docs, text, lambda texts: pa.array([x != UNKNOWN for x in shared.value.predict(texts)[0]]))
