@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latelake.llm import archives, contamination, encoding, languages, licenses, near_duplicates, quality, shards, token_counts, vectors
+from latelake.llm import (archives, collocations, contamination, credentials, encoding, languages, lexical_search, licenses, near_duplicates, quality,
+                          shards, token_counts, vectors)
 from latelake.llm.vocabulary import tokenizer_path
 from latelake.sources.tables import read_table
 
@@ -83,3 +84,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encoding.encoding_digests(read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def secrets_in_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets and linked parts of credentials in every document."""
+    return credentials.secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language in the documents."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
