@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,13 @@ SHARDS = 3
 #: Each phrase has one of this many slots. A slot holds the scan in which one of its phrases first
 #: reached the wanted count. Phrases that share a slot are counted needlessly at worst.
 SLOTS = 1 << 24
+_SLOT_SHIFT = 64 - 24
 
 _END_OF_PIECE = byte_class((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
 _WORD = ~(_END_OF_PIECE | byte_class((0x09, 0x09), (0x20, 0x20)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_COUNTED = "lang string, size int, phrase string, slot int, since int, count long"
-
-
 def _spaced(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words in lower case with one blank between, and where each begins and ends."""
     lengths = found.ends - found.starts
@@ -60,62 +59,98 @@ def _language_codes(langs: pa.Array) -> np.ndarray:
     return np.array(codes, np.uint64)[coded.indices.to_numpy()]
 
 
-def _scanned(block: pa.RecordBatch, reached: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """What one scan counts in a block of texts, by length of phrase."""
-    found = words(block.column("text"), _WORD)
-    if not len(found.hashes):
-        return
-    data, starts, ends = _spaced(found)
-    owner = found.owner()
-    hashes = found.hashes ^ _language_codes(block.column("lang"))[owner]
-    breaks = np.cumsum(_END_OF_PIECE[found.data], dtype=np.int32)[found.starts]
-    whole = np.ones(len(hashes), bool)  # Whether the words from here on lie in one piece.
-    joined = (breaks[1:] == breaks[:-1]) & (owner[1:] == owner[:-1])
+@dataclass
+class Phrases:
+    """All phrases of a block's texts, as 64-bit hashes of a language and its words, by their first word."""
+
+    found: Words
+    words: np.ndarray
+    joined: np.ndarray
+
+    @staticmethod
+    def of(block: pa.RecordBatch) -> Phrases:
+        found = words(block.column("text"), _WORD)
+        owner = found.owner()
+        breaks = np.cumsum(_END_OF_PIECE[found.data], dtype=np.int32)[found.starts]
+        codes = _language_codes(block.column("lang"))[owner]
+        return Phrases(found, found.hashes ^ codes, (breaks[1:] == breaks[:-1]) & (owner[1:] == owner[:-1]))
+
+    def sizes(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the hashes, their slots and whether the words lie in one piece."""
+        whole = np.ones(len(self.words), bool)
+        for size in range(1, min(longest, len(self.words)) + 1):
+            if size > 1:
+                whole = whole[:-1] & self.joined[size - 2 :]
+            hashes = run_hashes(self.words, size)
+            yield size, hashes, (hashes >> np.uint64(_SLOT_SHIFT)).astype(np.int32), whole
+
+
+def _counted(block: pa.RecordBatch, reached: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """What one scan counts in a block of texts."""
     shorter = None
-    for size in range(1, longest + 1):
-        phrases = run_hashes(hashes, size)
-        slots = (phrases >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
-        if size == 1:
-            since = np.ones(len(phrases), np.int64)
-        else:
-            whole = whole[:-1] & joined[size - 2 :]
+    for size, hashes, slots, whole in Phrases.of(block).sizes(longest):
+        since = whole.astype(np.uint8)
+        if shorter is not None:
             first, rest = reached[shorter[:-1]], reached[shorter[1:]]
-            since = np.where(whole & (first > 0) & (rest > 0), np.maximum(first, rest).astype(np.int64) + 1, 0)
+            since = np.where(whole & (first > 0) & (rest > 0), np.maximum(first, rest) + np.uint8(1), np.uint8(0))
+        if not since.any():
+            return
         shorter = slots
-        active = np.flatnonzero((since > 0) & (since <= scan) & (scan < since + shards))
-        if len(active):
-            _, at, counts = np.unique(phrases[active], return_index=True, return_counts=True)
-            at = active[at]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("lang").take(pa.array(owner[at])), pa.array(np.full(len(at), size, np.int32)), _slices(data, starts[at], ends[at + size - 1]),
-                 pa.array(slots[at].astype(np.int32)), pa.array(since[at].astype(np.int32)), pa.array(counts)],
-                names=["lang", "size", "phrase", "slot", "since", "count"])
+        active = (since > 0) & (since <= scan) & (scan < since.astype(np.int32) + shards)
+        phrases, at, counts = np.unique(hashes[active], return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(np.full(len(phrases), size, np.int8)),
+                                          pa.array(since[active][at].astype(np.int16)), pa.array(counts)], names=["phrase", "size", "since", "count"])
 
 
-def _scan(texts: DataFrame, shared: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
+def _scan(texts: DataFrame, reached: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                yield from _scanned(block, shared.value, scan, shards, longest)
+                yield from _counted(block, reached.value, scan, shards, longest)
 
-    return texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(run, _COUNTED)
+    return texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(run, "phrase long, size byte, since short, count long")
 
 
-def _mark(reached: np.ndarray, phrases: DataFrame, scan: int) -> int:
-    """Note ``scan`` in the free slots of the phrases; returns the number of slots that were free.
+def _slots(phrases: DataFrame) -> np.ndarray:
+    """The slots of the phrases.
 
-    The slots come as bitmaps of 32,768 bits, so what reaches the driver is
-    bounded by the number of slots.
+    They come as bitmaps of 32,768 bits, so what reaches the driver is bounded by the number of slots.
     """
-    number = F.col("slot") + 1
+    number = F.shiftrightunsigned("phrase", _SLOT_SHIFT) + 1
     bitmaps = phrases.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
-    new = 0
-    for part, bits in bitmaps:
-        places = (part - 1) * 32_768 + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little"))
-        free = places[reached[places] == 0]
-        reached[free] = scan
-        new += len(free)
-    return new
+    places = [(part - 1) * 32_768 + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")) for part, bits in bitmaps]
+    return np.concatenate([np.zeros(0, np.int64), *places])
+
+
+def _worded(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """The wording of counted phrases, and each language's words.
+
+    Returns phrase, lang, size and words, the last joined by blanks, perhaps
+    with some phrases beyond those asked for; and for a null phrase, lang and n.
+    """
+    wanted = np.zeros(SLOTS, bool)
+    wanted[_slots(phrases)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    names = ["phrase", "lang", "size", "words", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                langs, made = block.column("lang"), Phrases.of(block)
+                none = pa.nulls(len(langs))
+                yield pa.RecordBatch.from_arrays([none.cast(pa.int64()), langs, none.cast(pa.int8()), none.cast(pa.string()),
+                                                  pa.array(np.diff(made.found.bounds))], names=names)
+                data, starts, ends = _spaced(made.found)
+                for size, hashes, slots, whole in made.sizes(longest):
+                    known = np.flatnonzero(whole & shared.value[slots])
+                    phrase, at = np.unique(hashes[known], return_index=True)
+                    at = known[at]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(phrase.view(np.int64)), langs.take(pa.array(made.found.owner()[at])), pa.array(np.full(len(at), size, np.int8)),
+                         _slices(data, starts[at], ends[at + size - 1]), pa.array(np.zeros(len(at), np.int64))], names=names)
+
+    found = texts.select("lang", "text").mapInArrow(run, "phrase long, lang string, size byte, words string, n long")
+    return found.groupBy("phrase", "lang", "size", "words").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS, lang: str = "lang",
@@ -130,33 +165,32 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     """
     name = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     texts = docs.select(name.alias("lang"), F.col(text).cast("string").alias("text"))
-    # Copies of a text may lie in one shard; each shard still has many tasks.
+    # Copies of a text lie in one shard, but each shard still has many tasks.
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
     reached, scan, last = np.zeros(SLOTS, np.uint8), 0, 1
-    running, finished, sizes = None, [], None
-    key = ["lang", "size", "phrase", "slot", "since"]
+    running, finished = None, None
     # A phrase may begin one scan after the last that reached its count, and then takes all shards.
     while scan < last + shards:
         scan += 1
         shared = docs.sparkSession.sparkContext.broadcast(reached)
-        counted = _scan(texts, shared, scan, shards, longest).groupBy(*key).agg(F.sum("count").alias("count")).withColumn("before", F.lit(0).cast("long"))
+        counted = _scan(texts, shared, scan, shards, longest).withColumn("before", F.lit(0).cast("long"))
         if running is not None:
-            counted = counted.union(running.select(*key, "count", F.col("count").alias("before")))
-        totals = counted.groupBy(*key).agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
-        # Complete phrases below the wanted count are of no further use, but words are all needed once.
+            counted = counted.union(running.withColumn("before", F.col("count")))
+        totals = counted.groupBy("phrase", "size", "since").agg(F.sum("count").alias("count"), F.sum("before").alias("before"))
         done = F.col("since") + shards - 1 == scan
-        totals = stored(totals.where(~done | (F.col("count") >= least) | (F.col("size") == 1)), "phrases")
-        if _mark(reached, totals.where((F.col("count") >= least) & (F.col("before") < least) & (F.col("size") < longest)), scan):
-            last = scan
-        if scan == shards:
-            sizes = stored(totals.where("size = 1").groupBy("lang").agg(F.sum("count").alias("n")), "phrases")
-        finished.append(totals.where(done & (F.col("count") >= least)).select("lang", "size", "phrase", "count"))
-        running = totals.where(~done)
+        totals = stored(totals.where(~done | (F.col("count") >= least)), "phrases")
+        new = _slots(totals.where((F.col("count") >= least) & (F.col("before") < least) & (F.col("size") < longest)))
+        free = new[reached[new] == 0]
+        reached[free] = scan
+        last = scan if len(free) else last
+        complete = totals.where(done).select("phrase", "count")
+        finished = complete if finished is None else finished.union(complete)
+        running = totals.where(~done).select("phrase", "size", "since", "count")
         shared.destroy()
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.union(part)
-    return stored(result, "phrases"), sizes
+    worded = stored(_worded(texts, finished, longest), "phrases")
+    named = worded.where("phrase IS NOT NULL").join(finished, "phrase")
+    return (stored(named.select("lang", "size", F.col("words").alias("phrase"), "count"), "phrases"),
+            worded.where("phrase IS NULL").select("lang", "n"))
 
 
 def _part(first: Column, count: Column) -> Column:
