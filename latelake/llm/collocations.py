@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from latelake.llm.words import Words, blocks, byte_class, run_hashes, words
 from latelake.llm.work import stored
+from latelake.session import work_dir
 
 #: Parts of the texts that are scanned in turn.
 SHARDS = 3
@@ -91,12 +92,12 @@ def _counted(block: pa.RecordBatch, reached: np.ndarray, scan: int, shards: int,
     for size, hashes, slots, whole in Phrases.of(block).sizes(longest):
         since = whole.astype(np.uint8)
         if shorter is not None:
-            first, rest = reached[shorter[:-1]], reached[shorter[1:]]
-            since = np.where(whole & (first > 0) & (rest > 0), np.maximum(first, rest) + np.uint8(1), np.uint8(0))
+            since *= np.minimum(shorter[:-1], shorter[1:]) > 0
+            since *= np.maximum(shorter[:-1], shorter[1:]) + np.uint8(1)
         if not since.any():
             return
-        shorter = slots
-        active = (since > 0) & (since <= scan) & (scan < since.astype(np.int32) + shards)
+        shorter = reached[slots]
+        active = (since > max(0, scan - shards)) & (since <= scan)
         phrases, at, counts = np.unique(hashes[active], return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(np.full(len(phrases), size, np.int8)),
                                           pa.array(since[active][at].astype(np.int16)), pa.array(counts)], names=["phrase", "size", "since", "count"])
@@ -166,7 +167,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     name = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     texts = docs.select(name.alias("lang"), F.col(text).cast("string").alias("text"))
     # Copies of a text lie in one shard, but each shard still has many tasks.
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    dealt = work_dir(docs.sparkSession, "shards")
+    texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(dealt)
+    texts = docs.sparkSession.read.schema("lang string, text string, shard long").parquet(dealt)
     reached, scan, last = np.zeros(SLOTS, np.uint8), 0, 1
     running, finished = None, None
     # A phrase may begin one scan after the last that reached its count, and then takes all shards.
