@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     texts: tuple[bytes, ...]
 
+    @cached_property
     def tables(self) -> tuple[np.ndarray, list[np.ndarray]]:
         """The symbol of each byte, and for each language one step of the parse.
 
@@ -108,7 +109,7 @@ class LanguageModel:
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per symbol of each text under each language, and the texts' symbols."""
-        symbol, steps = _tables(self)
+        symbol, steps = self.tables
         found, bounds = letter_bytes(texts)
         sizes = np.diff(bounds)
         segments = -(-sizes // SEGMENT)
@@ -140,11 +141,6 @@ class LanguageModel:
         return [self.languages[b] if x else UNKNOWN for b, x in zip(best, lettered)], np.where(lettered, 1 / against, 0.0)
 
 
-@lru_cache(maxsize=1)
-def _tables(model: LanguageModel) -> tuple[np.ndarray, list[np.ndarray]]:
-    return model.tables()
-
-
 def equal_shares(texts: list[bytes], most: int) -> bytes:
     """The texts' openings, joined by 0, ``most`` symbols at most; what short texts leave goes to longer ones."""
     parts, left = [], most + 1

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; a longer text is still taken whole.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 3
