@@ -63,8 +63,8 @@ def clean_events(deliveries: DataFrame) -> DataFrame:
     return kept.withColumn("timestamp", parse_event_time(F.col("timestamp")))
 
 
-def earliest_by_ingest(bronze: DataFrame) -> DataFrame:
+def earliest_by_ingest(bronze: DataFrame, last: Sequence[Column | str] = ()) -> DataFrame:
     """One row per ``event_id`` of Bronze rows: earliest ``ingest_timestamp``,
-    then smallest ``source_file``."""
+    then smallest ``source_file``.  ``last`` orders rows that are equal in all else."""
     return keep_first(bronze, ["event_id"], [
-        F.col("ingest_timestamp").asc_nulls_last(), F.col("source_file").asc_nulls_last()])
+        F.col("ingest_timestamp").asc_nulls_last(), F.col("source_file").asc_nulls_last(), *_tie_breaks(bronze), *last])

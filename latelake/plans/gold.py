@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latelake.operators.facts import fact_trips
 from latelake.operators.metrics import daily_metrics
-from latelake.sources import lake
+from latelake.sources import files, lake
 
 DAILY_TABLE = "agg_daily_metrics"
 FACT_TABLE = "fact_trips"
@@ -39,17 +41,17 @@ def refresh_daily_metrics(spark: SparkSession, silver_root: str, daily_root: str
                           dates: list) -> None:
     """Recompute the daily metrics of ``dates`` over all Silver rows of those
     dates and rewrite only their folders of the date-partitioned daily table
-    at ``daily_root``; other dates are left as they were."""
-    if not dates:
-        return
+    at ``daily_root``; other dates are left as they were.  The row of a date
+    that has no events any more is moved out of the table."""
     touched = lake.read_partitions(spark, silver_root, "event_date", dates)
-    if touched is None:
-        return
-    touched = touched.select("event_date", "event_type", "timestamp", "payload")
-    metrics = daily_metrics(touched)
-    (metrics.repartition("event_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(daily_root))
+    if touched is not None:
+        metrics = daily_metrics(touched.select("event_date", "event_type", "timestamp", "payload"))
+        (metrics.repartition("event_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(daily_root))
+    for name in (lake.partition_folder("event_date", d) for d in dates):
+        if not files.exists(spark, f"{silver_root}/{name}") and files.exists(spark, f"{daily_root}/{name}"):
+            files.rename(spark, f"{daily_root}/{name}", f"{daily_root}.emptied-{uuid.uuid4().hex[:12]}/{name}")
 
 
 def read_daily_by_date(spark: SparkSession, daily_root: str) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latelake.operators.dedup import earliest_by_ingest
 from latelake.schemas import SILVER_COLUMNS
-from latelake.sources import files, lake
+from latelake.sources import files, id_filters, lake
 
 
 def bronze_with_lineage(bronze: DataFrame) -> DataFrame:
@@ -60,59 +60,77 @@ def touched_dates(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(F.to_date("timestamp").alias("d")).distinct().collect()]
 
 
-def filed_dates(spark: SparkSession, batch: DataFrame, silver_root: str) -> list:
-    """Event dates under which Silver already has events of ``batch``.  Reads
-    only the ids and the date of Silver's rows."""
-    if not files.exists(spark, silver_root):
-        return []
-    filed = spark.read.parquet(silver_root).select("event_id", "event_date")
-    return [r[0] for r in filed.join(batch.select("event_id"), "event_id", "left_semi")
-            .select("event_date").distinct().collect()]
-
-
 def undo_interrupted_merge(spark: SparkSession, silver_root: str) -> None:
-    """Put back the dates that a stopped merge had moved aside."""
-    for folder in files.folders(spark, f"{silver_root}.aside-*/event_date=*"):
-        aside, _, name = folder.rpartition("/")
-        if files.exists(spark, f"{silver_root}/{name}"):
-            files.rename(spark, f"{silver_root}/{name}", f"{aside.replace('.aside-', '.undone-')}/{name}")
-        files.rename(spark, folder, f"{silver_root}/{name}")
-
-
-def _swap_dates(spark: SparkSession, silver_root: str, staging: str, aside: str, dates: list) -> None:
+    """Put back the dates that a merge had moved aside when it stopped, and take
+    out those that it had added.  May itself be stopped and run again."""
+    for aside in files.folders(spark, f"{silver_root}.aside-*"):
+        undone = aside.replace(".aside-", ".undone-")
+        for folder in files.folders(spark, f"{aside}/event_date=*"):
+            name = folder.rpartition("/")[2]
+            if files.exists(spark, f"{silver_root}/{name}"):
+                files.rename(spark, f"{silver_root}/{name}", f"{undone}/{name}")
+            if files.folders(spark, f"{folder}/*"):
+                files.rename(spark, folder, f"{silver_root}/{name}")
+        files.rename(spark, aside, f"{undone}/aside")
+
+
+def _swap_dates(spark: SparkSession, silver_root: str, run: str, dates: list) -> None:
+    staging, aside, replaced = (f"{silver_root}.{step}-{run}" for step in ("next", "aside", "replaced"))
     for name in (lake.partition_folder("event_date", d) for d in dates):
         if files.exists(spark, f"{silver_root}/{name}"):
             files.rename(spark, f"{silver_root}/{name}", f"{aside}/{name}")
+        else:
+            files.make_folder(spark, f"{aside}/{name}")  # An empty folder tells that the date is new.
         if files.exists(spark, f"{staging}/{name}"):
             files.rename(spark, f"{staging}/{name}", f"{silver_root}/{name}")
-    files.remove_tree(spark, aside)
+    # From here on the merge is complete, and nothing may be put back.
+    files.rename(spark, aside, replaced)
+    files.remove_tree(spark, replaced)
     files.remove_tree(spark, staging)
 
 
 def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_root: str) -> list:
     """Fold Bronze-shaped ``batch`` rows into Silver at ``silver_root``.
 
-    Rewrites the event dates that the batch names, and those under which its
-    events are already filed: a retry may carry another event time.  Their
-    rows are deduplicated with the batch by event id, and the earliest delivery
-    wins, so merging a batch again yields the same rows.
+    Events that Silver has already are found through its id filters, which name
+    the few files to read; files without one are read, too.  Of an event's copies the earliest delivery wins.
+    Only dates that gain an event or lose one to another date are rewritten, so a
+    batch that is merged again changes nothing.
 
     The new dates are written beside Silver first.  Then each old date is moved
     aside and its new copy into place, and the old copies are deleted last.  A
-    merge that stops in between is undone by the next one; run it again with
-    the same batch.  One merge may run at a time.  Returns the rewritten dates.
+    merge that stops before that is undone by the next one; run it again with
+    the same batch.  One merge may run at a time.  Returns the dates that the
+    batch names or changes.
     """
     undo_interrupted_merge(spark, silver_root)
-    batch = batch.select("event_id", "trip_id", "event_type", "timestamp", "payload",
-                         "ingest_timestamp", "ingest_date", "source_file")
-    dates = sorted({*touched_dates(batch), *filed_dates(spark, batch, silver_root)}, key=str)
-    if not dates:
-        return []
-    incoming = batch
-    existing = lake.read_partitions(spark, silver_root, "event_date", dates)
-    if existing is not None:
-        incoming = existing.select(*incoming.columns).unionByName(incoming)
+    columns = ["event_id", "trip_id", "event_type", "timestamp", "payload",
+               "ingest_timestamp", "ingest_date", "source_file"]
+    incoming = batch.select(*columns, F.lit(None).cast("date").alias("filed"), F.lit(True).alias("new"))
+    if files.exists(spark, silver_root):
+        near = id_filters.read_files(spark, silver_root, id_filters.files_with_ids(spark, silver_root, batch))
+        filed = near.join(batch.select("event_id"), "event_id", "left_semi")
+        incoming = incoming.union(filed.select(*columns, F.col("event_date").alias("filed"), F.lit(False).alias("new")))
+    # Where an event's date may be NULL, a flag tells whether it was filed at all.
+    copies = Window.partitionBy("event_id")
+    incoming = (incoming.withColumn("was_filed", F.max(~F.col("new")).over(copies))
+                .withColumn("filed", F.max("filed").over(copies)))
     run = uuid.uuid4().hex[:12]
-    write_by_event_date(silver_rows(incoming), f"{silver_root}.next-{run}")
-    _swap_dates(spark, silver_root, f"{silver_root}.next-{run}", f"{silver_root}.aside-{run}", dates)
-    return dates
+    won = earliest_by_ingest(incoming, last=["new"]).where("new").withColumn("event_date", F.to_date("timestamp"))
+    won.write.parquet(f"{silver_root}.won-{run}")
+    won = spark.read.parquet(f"{silver_root}.won-{run}")
+
+    moves = won.select("event_date", F.when(F.col("was_filed"), F.col("filed")).otherwise(F.col("event_date")).alias("filed")).distinct().collect()
+    changed = sorted({d for row in moves for d in row}, key=str)
+    if changed:
+        rows = won.select(*SILVER_COLUMNS)
+        existing = lake.read_partitions(spark, silver_root, "event_date", changed)
+        if existing is not None:
+            rows = rows.union(existing.select(*SILVER_COLUMNS).join(won.select("event_id"), "event_id", "left_anti"))
+        write_by_event_date(rows, f"{silver_root}.next-{run}")
+        _swap_dates(spark, silver_root, run, changed)
+        rewritten = lake.read_partitions(spark, silver_root, "event_date", changed)
+        if rewritten is not None:
+            id_filters.write_filters(spark, silver_root, rewritten)
+    files.remove_tree(spark, f"{silver_root}.won-{run}")
+    return sorted({*touched_dates(batch), *changed}, key=str)

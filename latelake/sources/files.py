@@ -53,6 +53,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, hpath = _hadoop_path(spark, path)

@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from latelake.operators.replay import shuffle_rows
 from latelake.plans import layers, reports, trips
 from latelake.plans.bronze import bronze_from_deliveries, land_arrivals
 from latelake.plans.compaction import compact_partitions
+from latelake.plans.gold import refresh_daily_metrics
+from latelake.plans.lookup import find_events
 from latelake.plans.silver import build_silver, merge_into_silver
-from latelake.sources import files, footers, manifest, queue, zones
+from latelake.sources import files, footers, id_filters, manifest, queue, zones
 from latelake.streaming.ingest import run_bronze_ingest
 from latelake.streaming.merge import run_silver_merge
 
@@ -325,3 +329,88 @@ def test_merge_stopped_while_dates_are_swapped_loses_nothing(spark, scratch, mon
     monkeypatch.setattr(files, "rename", move)
     _merge(spark, root, *late)
     assert sorted(r.event_id for r in spark.read.parquet(root).collect()) == ["e1", "e2", "e3", "e4"]
+
+
+@pytest.mark.parametrize("step", ["rename", "remove_tree"])
+def test_merge_stopped_at_any_step_loses_nothing(spark, scratch, monkeypatch, step):
+    """Each call is stopped once; a deletion is stopped after it took one file."""
+    day, real = dt.datetime, getattr(files, step)
+    late = [_bronze_row("e3", day(2024, 1, 1), day(2024, 1, 3)), _bronze_row("e4", day(2024, 1, 2), day(2024, 1, 3)),
+            _bronze_row("e1", day(2024, 1, 5), day(2023, 12, 1))]  # The last one takes e1 to another date.
+    for stop in range(12):
+        root, calls = f"{scratch}/{stop}/silver", []
+        _merge(spark, root, *(_bronze_row(f"e{i}", day(2024, 1, i), day(2024, 1, i)) for i in (1, 2)))
+
+        def stopping(session, *args):
+            calls.append(args)
+            if len(calls) == stop + 1:
+                if step == "remove_tree":
+                    for file in [*Path(args[0].removeprefix("file:")).rglob("*.parquet")][:1]:
+                        file.unlink()
+                raise OSError("stopped")
+            real(session, *args)
+
+        monkeypatch.setattr(files, step, stopping)
+        try:
+            _merge(spark, root, *late)
+        except OSError:
+            pass
+        monkeypatch.setattr(files, step, real)
+        _merge(spark, root, *late)
+        found = sorted((r.event_id, r.event_date.day) for r in spark.read.parquet(root).collect())
+        assert found == [("e1", 5), ("e2", 2), ("e3", 1), ("e4", 2)]
+        if len(calls) <= stop:
+            break
+    assert 3 <= stop < 11
+
+
+def _files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet")}
+
+
+def test_merge_reads_and_writes_few_files(spark, scratch, monkeypatch):
+    root, day, read = f"{scratch}/silver", dt.datetime, []
+    _merge(spark, root, *(_bronze_row(f"e{i}", day(2024, 1, i), day(2024, 1, i)) for i in range(1, 21)))
+    before, ask = _files(root), id_filters.files_with_ids
+    monkeypatch.setattr(id_filters, "files_with_ids", lambda *args: read.append(ask(*args)) or read[-1])
+    _merge(spark, root, *(_bronze_row(f"e{i}", day(2024, 1, i), day(2024, 1, i)) for i in range(1, 21)))
+    assert _files(root) == before
+    retry = _bronze_row("e7", day(2024, 1, 9), day(2024, 1, 21))  # A late copy with another event time.
+    assert _merge(spark, root, retry) == [dt.date(2024, 1, 9)] and _files(root) == before
+    assert len(read[1]) <= 2 and any("2024-01-07" in path for path in read[1])
+    _merge(spark, root, _bronze_row("new", day(2024, 1, 9), day(2024, 1, 21)))
+    assert {p for p in before if p not in _files(root)} == {p for p in before if "2024-01-09" in p}
+    assert spark.read.parquet(root).count() == 21
+
+
+def test_events_are_found_by_id(spark, scratch):
+    root, day = f"{scratch}/silver", dt.datetime
+    rows = [_bronze_row(f"e{i}", day(2024, 1, 1 + i % 25), day(2024, 1, 1)) for i in range(500)]
+    _merge(spark, root, *rows, _bronze_row(None, None, day(2024, 1, 1)))
+    wanted = spark.createDataFrame([("e3",), ("e3",), ("e28",), ("e3x",), (None,)], "event_id string")
+    found = {r.event_id: (r.found, r.event_date and r.event_date.day) for r in find_events(spark, root, wanted).collect()}
+    assert found == {"e3": (True, 4), "e28": (True, 4), "e3x": (False, None), None: (False, None)}
+    assert all("2024-01-04" in path for path in id_filters.files_with_ids(spark, root, wanted))
+    everything = spark.read.parquet(root).select("event_id")
+    # All but the file whose only event has no id.
+    assert len(id_filters.files_with_ids(spark, root, everything)) == len(_files(root)) - 1
+    assert id_filters.files_with_ids(spark, root, wanted.limit(0)) == []
+    next(p for p in Path(f"{root}.ids").rglob("*.parquet") if "2024-01-07" in str(p)).unlink()  # A lost filter costs a read, but no event.
+    assert len(id_filters.files_with_ids(spark, root, wanted)) == 2
+    assert find_events(spark, root, wanted).where("found").count() == 2 and len(id_filters.files_with_ids(spark, root, wanted)) == 1
+
+
+def test_id_filters_miss_nothing():
+    pick = np.random.default_rng(1)
+    for size in (1, 5, 1000, 100_000):
+        ids = pick.integers(0, 1 << 63, size, dtype=np.uint64)
+        bits = id_filters.make_filter(ids)
+        assert id_filters.may_hold(bits, ids).all() and len(bits) <= max(8, 4 * size)
+        assert id_filters.may_hold(bits, pick.integers(0, 1 << 63, 10_000, dtype=np.uint64)).mean() < 0.01
+
+
+def test_a_date_that_loses_its_events_loses_its_metrics(spark, scratch):
+    root, daily, day = f"{scratch}/silver", f"{scratch}/daily", dt.datetime
+    refresh_daily_metrics(spark, root, daily, _merge(spark, root, *(_bronze_row(f"e{i}", day(2024, 1, i), day(2024, 1, 9)) for i in (1, 2))))
+    refresh_daily_metrics(spark, root, daily, _merge(spark, root, _bronze_row("e1", day(2024, 1, 3), day(2024, 1, 8))))
+    assert sorted(r.event_date.day for r in spark.read.parquet(daily).collect()) == [2, 3]
