@@ -25,13 +25,18 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_metrics_of_deliveries(ride_events(spark, tables_dir))
 
 
-def facts_of_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Trip facts of a delivery log: payload values are typed and narrowed
-    before the dedup shuffle, then pivoted per trip."""
+def fact_events(deliveries: DataFrame) -> DataFrame:
+    """Deduplicated events of a delivery log; payload values are typed and
+    narrowed to those of the trip facts before the dedup shuffle."""
     narrow = fact_inputs(dedup.with_payload_digest(deliveries.select(
         "event_id", "received_at", "queue_file", "trip_id", "event_type", "timestamp", "payload")))
     kept = dedup.earliest_deliveries(narrow).drop("received_at", "queue_file")
-    return pivot_facts(kept.withColumn("timestamp", parse_event_time(F.col("timestamp"))))
+    return kept.withColumn("timestamp", parse_event_time(F.col("timestamp")))
+
+
+def facts_of_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Trip facts of a delivery log, pivoted per trip."""
+    return pivot_facts(fact_events(deliveries))
 
 
 def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
