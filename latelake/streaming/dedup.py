@@ -1,40 +1,96 @@
-"""Streaming dedup of retried deliveries with state bounded by a watermark."""
+"""Streaming dedup of retried deliveries: one row per event, however late a retry comes.
+
+Each micro-batch is cut down to the earliest delivery of each event.  Events
+that were given before are found in the output through its id filters, so
+the job keeps no state per event.  A delivery at or before the watermark is
+dropped.  The watermark trails the latest event time of all earlier batches and
+is stored with each batch, so a batch that runs again gives the same rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latelake.functions import epoch_instant, parse_event_time
+from latelake.functions import ntz, parse_event_time
+from latelake.operators.dedup import keep_first
+from latelake.sources import files, id_filters
 from latelake.streaming.source import delivery_stream
 
 # Longer than the largest simulated delay (48 hours).
-DEDUP_HORIZON = "49 hours"
+DEDUP_HORIZON = dt.timedelta(hours=49)
+
+_EVENTS = "event_id string, trip_id string, event_type string, timestamp timestamp_ntz, payload string, batch long"
+_LATEST = "latest timestamp_ntz"
+
+#: Called after each batch with the events so far, the watermarks before and after it and its number.
+Following = Callable[[DataFrame, dt.datetime | None, dt.datetime | None, int], None]
+
+
+def later_than(column: str, time: dt.datetime | None) -> Column:
+    """Whether a time lies after ``time``; without one, any does."""
+    return F.lit(True) if time is None else F.col(column) > ntz(str(time))
+
+
+def _latest_before(spark: SparkSession, root: str, batch_id: int) -> dt.datetime | None:
+    path = f"{root}.latest/batch={batch_id - 1}"
+    return spark.read.schema(_LATEST).parquet(path).first().latest if files.exists(spark, path) else None
+
+
+def _watermark(latest: dt.datetime | None, horizon: dt.timedelta) -> dt.datetime | None:
+    return latest and latest.replace(microsecond=latest.microsecond // 1000 * 1000) - horizon
+
+
+def add_events(deliveries: DataFrame, batch_id: int, root: str, horizon: dt.timedelta = DEDUP_HORIZON) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Add a batch's new events to the table at ``root``; returns the watermark before and after it.
+
+    The earliest delivery that is not too late is kept, ties by queue file.  Events without a time
+    are never late.  Adding the same batch again replaces what it had added.
+    """
+    spark = deliveries.sparkSession
+    events = deliveries.withColumn("timestamp", parse_event_time(F.col("timestamp")))
+    before = _latest_before(spark, root, batch_id)
+    latest = max(filter(None, [before, events.agg(F.max("timestamp")).first()[0]]), default=None)
+    spark.createDataFrame([(latest,)], _LATEST).coalesce(1).write.mode("overwrite").parquet(f"{root}.latest/batch={batch_id}")
+
+    watermark = _watermark(before, horizon)
+    new = keep_first(events.where(F.col("timestamp").isNull() | later_than("timestamp", watermark)), ["event_id"],
+                     [F.col("received_at").asc_nulls_last(), F.col("queue_file").asc_nulls_last()])
+    if files.exists(spark, root):
+        given = id_filters.read_files(spark, root, id_filters.files_with_ids(spark, root, deliveries), _EVENTS)
+        new = new.join(given.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
+    # Files in order of time let readers skip those of other times.
+    (new.select("event_id", "trip_id", "event_type", "timestamp", "payload", F.lit(batch_id).alias("batch")).sortWithinPartitions("timestamp")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root))
+    if files.exists(spark, f"{root}/batch={batch_id}"):
+        id_filters.write_filters(spark, root, spark.read.schema(_EVENTS).option("basePath", root).parquet(f"{root}/batch={batch_id}"))
+    return watermark, _watermark(latest, horizon)
 
 
 def run_stream_dedup(spark: SparkSession, incoming: str, out_root: str, checkpoint: str,
-                     horizon: str = DEDUP_HORIZON, source_format: str = "parquet",
-                     files_per_batch: int | None = None) -> None:
-    """Keep the first delivery of each event id across micro-batches.
-
-    The watermark trails the largest event time seen in earlier batches by
-    ``horizon``; a delivery at or before it is dropped as too late, and the
-    id state of events older than the watermark plus the horizon is evicted,
-    so state stays bounded however long the stream runs.  Event time is a
-    zone-less wall clock, so the watermark runs on its epoch instant.
+                     horizon: dt.timedelta = DEDUP_HORIZON, source_format: str = "parquet",
+                     files_per_batch: int | None = None, then: Following | None = None) -> None:
+    """Add every arrived delivery to the events at ``out_root``, one micro-batch at a time.
+
+    The table has one row per event id and is partitioned by the ``batch``
+    that brought it.  ``then`` runs after each batch, before the batch counts as done.
     """
-    deliveries = delivery_stream(spark, incoming, source_format, files_per_batch)
-    events = deliveries.select(
-        "event_id", "trip_id", "event_type",
-        parse_event_time(F.col("timestamp")).alias("timestamp"), "payload")
-    first = (events.withColumn("_event_instant", epoch_instant(F.col("timestamp")))
-             .withWatermark("_event_instant", horizon)
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .drop("_event_instant"))
-    query = (first.writeStream.format("parquet")
-             .option("path", out_root)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            marks = add_events(batch, batch_id, out_root, horizon)
+        finally:
+            batch.unpersist()
+        if then is not None and files.exists(batch.sparkSession, out_root):
+            then(batch.sparkSession.read.schema(_EVENTS).parquet(out_root), *marks, batch_id)
+
+    query = (delivery_stream(spark, incoming, source_format, files_per_batch)
+             .writeStream.foreachBatch(add_batch)
              .option("checkpointLocation", checkpoint)
-             .outputMode("append")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

@@ -279,9 +279,8 @@ def test_stream_dedup_removes_retries_and_drops_very_late_rows(spark, scratch):
              incoming, "b3.parquet", now - 10)
     run_stream_dedup(spark, incoming, out, ck, files_per_batch=1)
     kept = sorted(r.event_id for r in spark.read.parquet(out).collect())
-    # Batch 3 is judged by the watermark of batch 1's events (t - 49 h): d is
-    # too late, e is not; c came while no watermark was in force yet.
-    assert kept == ["a", "c", "e"]
+    # From batch 2 on the watermark is t - 49 h: c and d are too late, e is not.
+    assert kept == ["a", "e"]
 
 
 def _bronze_row(event_id, event_time, arrival, file="f1"):
