@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelake.functions import parse_event_time, payload_text
-from latelake.operators import dedup, intervals
+from latelake.operators import dedup, intervals, metrics, statements
 from latelake.plans.expected_sql import CLEAN_EVENTS, FACTS_SELECT
 from latelake.plans.reports import fact_events
+from latelake.session import work_dir
 from latelake.sources.tables import ride_events, taxi_zones
 
 
@@ -35,6 +36,20 @@ def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.running_trips(fact_events(ride_events(spark, tables_dir)), taxi_zones(spark, tables_dir))
 
 
+def driver_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips, distance, charges and refunds of every driver, checked against the lake's totals."""
+    narrow = statements.statement_inputs(dedup.with_payload_digest(ride_events(spark, tables_dir).select(
+        "event_id", "received_at", "queue_file", "trip_id", "event_type", "timestamp", "payload")))
+    kept = dedup.earliest_deliveries(narrow).withColumn("timestamp", parse_event_time(F.col("timestamp")))
+    root = work_dir(spark, "statements")
+    kept.drop("event_id", "received_at", "queue_file").write.parquet(f"{root}/events")
+    events = spark.read.parquet(f"{root}/events")
+    statements.driver_statements(events).write.parquet(f"{root}/statements")
+    found = spark.read.parquet(f"{root}/statements")
+    statements.check_statements(found, metrics.headline_totals(metrics.daily_metrics(events)))
+    return found
+
+
 # Expected results stated as SQL (DuckDB, input tables as views under their names).
 
 _DRIVEN_TRIPS = CLEAN_EVENTS + """
@@ -63,3 +78,18 @@ m AS (
   SELECT z.Zone AS pickup_zone, e.e, unnest(generate_series(date_trunc('minute', f.start_time), e.e, INTERVAL 1 MINUTE)) AS minute, f.start_time AS s
   FROM f JOIN e USING (trip_id) JOIN taxi_zones z ON f.pickup_location_id = z.LocationID)
 SELECT pickup_zone, minute, count(*) AS trips FROM m WHERE s <= minute AND minute < e GROUP BY ALL"""
+
+DRIVER_STATEMENTS_SQL = CLEAN_EVENTS + """
+, d AS (
+  SELECT trip_id, json_extract_string(payload, '$.driver_id') AS driver_id
+  FROM ev WHERE event_type = 'DRIVER_ASSIGNED' AND trip_id IS NOT NULL AND json_extract_string(payload, '$.driver_id') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ts DESC, driver_id DESC) = 1),
+e AS (
+  SELECT driver_id, CAST(date_trunc('month', ts) AS DATE) AS month, event_type = 'TRIP_COMPLETED' AS done,
+         CASE WHEN done THEN CAST(json_extract_string(payload, '$.trip_distance') AS DOUBLE) END AS km,
+         CASE WHEN NOT done THEN CAST(json_extract_string(payload, '$.total_amount') AS DECIMAL(18,2)) END AS amount
+  FROM ev LEFT JOIN d USING (trip_id) WHERE event_type IN ('TRIP_COMPLETED', 'PAYMENT_COMPLETED'))
+SELECT driver_id, month, count(*) FILTER (WHERE done) AS trips, coalesce(sum(km), 0) AS distance,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DOUBLE) AS charged_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS refunded_amount
+FROM e GROUP BY ALL"""

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latelake.functions import exact_sum, parse_event_time, payload_number
-from latelake.operators import dedup, metrics, reports
+from latelake.operators import dedup, metrics, reports, waits
 from latelake.operators.facts import fact_inputs, fact_trips as pivot_facts
 from latelake.plans.events import daily_metrics_of_deliveries
 from latelake.plans.gold import read_gold
 from latelake.plans.layers import Lake
+from latelake.session import work_dir
 from latelake.sources.tables import ride_events, taxi_zones
 from latelake.plans.expected_sql import AMOUNT, CLEAN_EVENTS, DAILY_SELECT, FACTS_SELECT, ratio_half_away_sql
 
@@ -49,6 +50,13 @@ def wait_time_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.wait_times(facts_of_deliveries(ride_events(spark, tables_dir)), taxi_zones(spark, tables_dir))
 
 
+def wait_percentile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile waits per borough, day and month, from stored daily summaries."""
+    path = work_dir(spark, "daily-waits")
+    waits.daily_waits(facts_of_deliveries(ride_events(spark, tables_dir)), taxi_zones(spark, tables_dir)).write.parquet(path)
+    return waits.wait_percentiles(spark.read.parquet(path))
+
+
 def payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips paid twice, paid without completing, or refunded."""
     narrow = ride_events(spark, tables_dir).select(
