@@ -71,3 +71,42 @@ def parquet_footers(spark: SparkSession, root: str) -> DataFrame:
     chunk of every Parquet data file under ``root``."""
     paths = list_data_files(spark, root).select("path")
     return paths.mapInArrow(_footer_rows, FOOTER_SCHEMA)
+
+
+def column_ranges(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """(file, column, least, most) for each data file under ``root`` and each of the integer or date ``columns``.
+
+    The bounds come from the footers; dates are days since 1970. They are NULL for a
+    file that has only NULLs there. A row group that states no bounds, although it has values,
+    is an error.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import datetime as dt
+
+        import pyarrow.parquet as pq
+
+        def number(value) -> int:
+            return (value - dt.date(1970, 1, 1)).days if isinstance(value, dt.date) else value
+
+        for batch in batches:
+            rows = []
+            for path in batch.column("path").to_pylist():
+                with _open(path) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+                found = {name: [] for name in columns}
+                for g in range(meta.num_row_groups):
+                    for c in range(meta.num_columns):
+                        chunk = meta.row_group(g).column(c)
+                        if chunk.path_in_schema in found:
+                            stated = chunk.statistics
+                            if stated is not None and stated.has_min_max:
+                                found[chunk.path_in_schema] += [number(stated.min), number(stated.max)]
+                            elif stated is None or stated.null_count != chunk.num_values:
+                                raise ValueError(f"{path} states no bounds of {chunk.path_in_schema}")
+                rows += [(path, name, min(bounds, default=None), max(bounds, default=None)) for name, bounds in found.items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                    names=["file", "column", "least", "most"])
+
+    return list_data_files(spark, root).select("path").mapInArrow(run, "file string, column string, least long, most long")
