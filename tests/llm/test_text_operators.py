@@ -184,6 +184,31 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r.size for r in rows)
 
 
+@pytest.mark.parametrize("shares", [[1, 3, 7, 20, 60, 90], [90] * 3, [250, 40, 5], [2] * 40, []])
+def test_copies_share_a_shard(spark, shares):
+    """Groups of copies of ``shares`` percent of a shard each: whole, unless heavier than a shard."""
+    texts, shard = sentences(9, 1500), 50_000
+    texts += [t for i, share in enumerate(shares) for t in [f"copy {i} " + "x" * 91] * (share * shard // 10_000)]
+    texts += [f"{i} " * 30 for i in range((4 * shard - sum(len(t) + 1 for t in texts)) // 130)]
+    rows = shards.shards_of_equal_bytes(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), 4).collect()
+    sizes, slots, places = Counter(), defaultdict(list), defaultdict(set)
+    for r in rows:
+        sizes[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+        places[texts[r.doc_id]].add(r.shard)
+    full = sum(sizes.values()) / 4
+    assert len(rows) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    copies = Counter(texts)
+    assert all(len(p) == 1 for t, p in places.items() if copies[t] * (len(t) + 1) <= full)
+    assert max(sizes.values()) - min(sizes.values()) <= 0.02 * full
+
+
+def test_groups_are_laid_before_the_rest():
+    assert shards.spans([30, 5, 5], 0, 4) == [(10, 0), (10, 1), (10, 2), (5, 3), (5, 3)]
+    assert shards.spans([9, 4], 7, 2) == [(9, 0), (4, 1), (1, 0), (6, 1)]
+    assert shards.spans([], 0, 3) == []
+
+
 def test_license_templates(spark):
     texts = ["Released under the MIT License.", "released under the terms of the mit license", "Released under some MIT License",
              "GNU General Public License, version 3 or any later version. General Public License", None, "", "mit mit license apache"]
