@@ -4,8 +4,9 @@
 2. Shingles that many sets may be indexed by form the frequent class.
 3. Each set is indexed by its signatures (see ``signatures``); sets that share
    one are candidates. A short list of sets gives its pairs. The sets of a long
-   list are nearly all alike: they join a family, whose sets are compared in
-   blocks without writing its pairs down.
+   list are nearly all alike: they join a family. Its sets are compared with a few
+   pivots first. Only those that are still apart from its largest group are then
+   compared with all others, in blocks.
 4. Candidates are compared by their whole sets, and links joined to groups.
 
 No list is cut short and no pair is left out.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latelake.llm.components import connected_components
@@ -29,8 +30,8 @@ from latelake.llm.work import stored
 
 #: Sets from which a shingle counts as frequent, and the longest list that gives pairs.
 FREQUENT, LONGEST_LIST = 8, 16
-#: Sets of a family that are compared at once.
-FAMILY_BLOCK = 128
+#: Sets of a family that are compared at once, and those that all others are compared with first.
+FAMILY_BLOCK, PIVOTS = 128, 8
 #: Bits of the map of frequent shingles. Numbers that share a bit are treated alike, which costs time, not links.
 MAP_BITS = 26
 _BUFFER = 500_000
@@ -188,19 +189,76 @@ def candidates(index: DataFrame, percent: int) -> DataFrame:
     return index.repartition("signature").sortWithinPartitions("signature").mapInArrow(run, "a long, b long, family boolean").distinct()
 
 
-def comparisons(pairs: DataFrame) -> DataFrame:
-    """task, side and node: sets on side 0 of a task are compared with those on side 1, those on side 2 with all."""
+def _block(parts: str) -> Column:
+    """The block of a family's set, out of as many as the column ``parts`` says."""
+    return F.pmod(F.xxhash64("node"), F.col(parts)).cast("int")
+
+
+def _blocks_of(count: Column) -> Column:
+    return F.ceil(count / FAMILY_BLOCK).cast("int")
+
+
+def _all_pairs(sets: DataFrame) -> DataFrame:
+    """Tasks that compare all sets (root, node, parts) of a root with each other, by pairs of blocks."""
+    dealt = sets.withColumn("own", _block("parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    return dealt.select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task"), side.alias("side"), "node")
+
+
+def families(pairs: DataFrame) -> DataFrame:
+    """root, node and parts: the sets that lists of a family connect, and the number of their family's blocks."""
+    members = connected_components(pairs.where("family")).select("root", "node")
+    return members.join(members.groupBy("root").agg(_blocks_of(F.count(F.lit(1))).alias("parts")), "root")
+
+
+def first_comparisons(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """task, side and node: sets on side 0 of a task are compared with those on side 1, those on side 2 with all.
+
+    Pairs and families of one block are compared as a whole. The sets of a
+    larger family are compared with a few of them, its pivots.
+    """
     near = pairs.where("NOT family")
     plain = near.select(F.xxhash64("a").alias("task"), F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("a").alias("node")), F.struct(F.lit(1).alias("side"), F.col("b").alias("node")))).alias("x"))
-    members = connected_components(pairs.where("family"))
-    parts = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / FAMILY_BLOCK).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (members.join(parts, "root").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    family = dealt.select(F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("task"), F.struct(side.alias("side"), "node").alias("x"))
-    return plain.union(family).distinct().select("task", "x.side", "x.node")
+    large = members.where("parts > 1")
+    by_hash = Window.partitionBy("root").orderBy(F.xxhash64("node", F.lit("pivot")), "node")
+    pivots = (large.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PIVOTS)
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    task = F.xxhash64("root", "part", F.lit("pivots")).alias("task")
+    return (plain.select("task", "x.side", "x.node").union(_all_pairs(members.where("parts = 1")))
+            .union(large.withColumn("part", _block("parts")).select(task, F.lit(0), "node"))
+            .union(pivots.select(task, F.lit(1), "node")).distinct())
+
+
+def last_comparisons(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks for what the pivots leave open in larger families.
+
+    Sets that ``links`` join to a family's largest group need no comparison
+    among themselves. Each set outside it is compared with all of the family.
+    """
+    grouped = (members.where("parts > 1").select("root", "node")
+               .join(connected_components(links).select("node", F.col("root").alias("group")), "node", "left")
+               .withColumn("group", F.coalesce("group", "node")))
+    sizes = grouped.groupBy("root", "group").agg(F.count(F.lit(1)).alias("sets"))
+    largest = sizes.groupBy("root").agg(F.max(F.struct("sets", "group")).alias("most"), F.sum("sets").alias("sets")).select(
+        "root", F.col("most.group").alias("main"), _blocks_of(F.col("most.sets")).alias("main_parts"),
+        _blocks_of(F.col("sets") - F.col("most.sets")).alias("parts"))
+    dealt = grouped.join(largest.where("parts > 0"), "root")
+    inside, outside = dealt.where("group = main"), dealt.where("group != main")
+    task = F.xxhash64("root", "own", "other", F.lit("main")).alias("task")
+    left = outside.withColumn("own", _block("parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("main_parts") - 1)))
+    right = inside.withColumn("other", _block("main_parts")).withColumn("own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return _all_pairs(outside).union(left.select(task, F.lit(0), "node")).union(right.select(task, F.lit(1), "node"))
+
+
+def similar_links(texts: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """a and b: links that connect all sets that chains of similar sets connect."""
+    members = stored(families(pairs), "families")
+    links = stored(verified(texts, stored(first_comparisons(pairs, members), "comparisons"), length, percent), "similar")
+    if members.where("parts > 1").isEmpty():
+        return links
+    left_open = stored(last_comparisons(members, links), "comparisons")
+    return links if left_open.isEmpty() else links.union(verified(texts, left_open, length, percent))
 
 
 def forest(nodes: list[int], left: list[int], right: list[int], sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -230,9 +288,10 @@ def forest(nodes: list[int], left: list[int], right: list[int], sets: list[np.nd
 def verified(texts: DataFrame, tasks: DataFrame, length: int, percent: int) -> DataFrame:
     """a and b: links between sets that are ``percent`` similar.
 
-    Sets travel as the upper 32 bits of their shingles' hashes. That can add a
-    link only where two differing shingles share these bits and the sets are
-    one shingle short of the threshold.
+    Sets travel as the upper 32 bits of their shingles' hashes. Of two sets of n
+    shingles, about n * n / 2 ** 32 differing ones share these bits and count as
+    equal: none as a rule, some 230 in a million. That can add a link only where
+    the sets are as few shingles short of the threshold.
     """
     needed = bit_map(tasks.select("node"))
 
@@ -282,7 +341,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, key: str
 
     members = stored(rows.mapInArrow(run, rows.select("key", F.lit(0).cast("long").alias("n_shingles"), F.lit(0).cast("long").alias("node")).schema), "sets")
     pairs = stored(candidates(index_rows(texts, length, percent, frequent_shingles(texts, length, percent)), percent), "candidates")
-    roots = connected_components(verified(texts, stored(comparisons(pairs), "comparisons"), length, percent))
+    roots = connected_components(similar_links(texts, pairs, length, percent))
 
     nodes = members.where("node != 0").groupBy("node").agg(F.min("key").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = nodes.groupBy("root").agg(F.min("least").alias("group"))

@@ -113,8 +113,10 @@ def test_similar_sets_share_a_signature(percent):
                 assert len(large) == len(small) or np.isin(a, b).any()
 
 
-@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80), (1, 50)])
-def test_similar_groups_match_all_pairs(spark, length, percent):
+@pytest.mark.parametrize("length, percent, block", [(3, 90, 128), (5, 80, 4), (1, 50, 4)])
+def test_similar_groups_match_all_pairs(spark, monkeypatch, length, percent, block):
+    monkeypatch.setattr(near_duplicates, "FAMILY_BLOCK", block)  # A small one makes most families large.
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
     pick, texts = random.Random(5), list(ODD)
     for base in sentences(6, 6, 120):  # families of copies with a few changed words
         for _ in range(pick.choice((3, 40))):
