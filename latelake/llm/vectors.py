@@ -99,7 +99,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
     neighbour's key and score; ties go to the smaller key. A row is no
     neighbour of a query with the same key. Rows with a null key or vector, or
     with a null or non-finite component, take no part; missing components of a
-    shorter vector count as 0. A repeated row is a neighbour of its own, and a
+    shorter vector, an empty one included, count as 0. A repeated row is a neighbour of its own, and a
     repeated query is answered once.
     """
     asked = packed(whole_numbers(queries, key, vector, scale).dropDuplicates(["id"]), BLOCK_QUERIES)
@@ -125,8 +125,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
                     table = np.frombuffer(matrix, np.int64).reshape(len(numbers), width).astype(np.float64)
                     order = np.argsort(table, axis=0, kind="stable")
                 found = []
-                asks = np.frombuffer(query_matrix, np.int64).reshape(-1, query_width).astype(np.float64)
-                for own, ask in zip(np.frombuffer(query_ids, np.int64), asks):
+                owns = np.frombuffer(query_ids, np.int64)
+                asks = np.frombuffer(query_matrix, np.int64).reshape(len(owns), query_width).astype(np.float64)
+                for own, ask in zip(owns, asks):
                     query = np.zeros(width)
                     query[: min(width, query_width)] = ask[:width]
                     places, scores = best_in_block(query, own, numbers, table, order, k)

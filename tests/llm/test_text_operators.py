@@ -307,6 +307,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert rows_of(vectors.nearest_vectors(table, table.where("vec_id % 5 = 0")), "query_id", "rank", "vec_id", "score") == sorted(want)
 
 
+def test_empty_vectors_score_zero(spark):
+    table = spark.createDataFrame([(0, []), (1, [-1.0]), (2, [1.0, 2.0]), (5, [])], "vec_id long, embedding array<double>")
+    found = vectors.nearest_vectors(table, table.where("vec_id % 5 = 0"), k=2)
+    assert rows_of(found, "query_id", "rank", "vec_id", "score") == [
+        ("0", "1", "1", "0"), ("0", "2", "2", "0"), ("5", "1", "0", "0"), ("5", "2", "1", "0")]
+    nothing = table.where("vec_id % 5 = 0")
+    assert rows_of(vectors.nearest_vectors(nothing, nothing), "query_id", "vec_id", "score") == [("0", "5", "0"), ("5", "0", "0")]
+
+
 def test_archives_round_trip_and_reject_damage(spark, scratch):
     pages = [(1, "http://a/1", "<p>ä</p>"), (2, "http://a/2\n", "<p>ä</p>"), (3, None, None), (4, "u", ""), (5, "u", "\r\n\r\n" * 900), (None, "u", "no key")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
