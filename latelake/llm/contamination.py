@@ -2,8 +2,8 @@
 
 Each block of training texts is a shard with a suffix array over its words.
 Every suffix of every benchmark item is looked up in it by binary search, which
-gives the places where the item's next words stand and, from there, the longest
-verbatim match. Runs of words that the benchmark doesn't use at all cannot
+gives the places where the item's next words stand. Places where an item goes on
+word by word are joined to its longest verbatim matches. Runs of words that the benchmark doesn't use at all cannot
 match and are left out of the array.
 """
 
@@ -42,7 +42,7 @@ class Items:
     """Words of benchmark items as numbers from 1, and the windows to be looked up.
 
     A window is ``length`` consecutive words of an item, or all words of a
-    shorter one.
+    shorter one. Items are in the order of their names, those without one last.
     """
 
     names: list[str | None]
@@ -54,6 +54,8 @@ class Items:
 
     @staticmethod
     def of(names: list[str | None], texts: list[str | None], length: int) -> Items:
+        order = sorted(range(len(names)), key=lambda i: (names[i] is None, names[i] or ""))
+        names, texts = [names[i] for i in order], [texts[i] for i in order]
         found = words(pa.array(texts, pa.string()), LETTERS_AND_DIGITS)
         vocabulary, ids = np.unique(found.hashes, return_inverse=True)
         counts, owner = np.diff(found.bounds), found.owner()
@@ -113,6 +115,20 @@ class Items:
         total = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         return np.repeat(np.arange(len(count)), count), word[order[np.repeat(first, count) + total]]
 
+    def longest(self, window: np.ndarray, start: np.ndarray) -> tuple[int, int, str | None]:
+        """The longest verbatim match among windows found in one text: its words, its first word and its item.
+
+        Windows that follow each other in the text and in their item are one
+        match. Of equal matches the first counts, then the one of the smallest name.
+        """
+        shift, item = start - self.starts[window], self.owner[window]
+        order = np.lexsort((start, shift, item))
+        window, start, shift, item = window[order], start[order], shift[order], item[order]
+        begins = np.flatnonzero(np.r_[True, (np.diff(start) != 1) | (np.diff(shift) != 0) | (np.diff(item) != 0)])
+        size = np.diff(np.r_[begins, len(start)]) - 1 + self.lengths[window[begins]]
+        best = begins[np.lexsort((item[begins], start[begins], -size))[0]]
+        return int(size.max()), int(start[best]), self.names[item[best]]
+
 
 def passes(benchmark: DataFrame, key: str, text: str, length: int) -> Iterator[Items]:
     """The benchmark in parts of bounded size."""
@@ -133,13 +149,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, k
 
     A window is ``length`` consecutive words of an item, or a whole item that
     is shorter. Returns the key, n_words, ``spans`` (first word and the word
-    after the last of each stretch covered by windows, one after the other)
-    and ``items`` (ids of items with a window in the text, as distinct
-    strings). Null texts have no words, and null or wordless items no windows;
+    after the last of each stretch covered by windows, one after the other),
+    ``items`` (ids of items with a window in the text, as distinct
+    strings) and the longest stretch of consecutive words of a single item:
+    ``longest_match``, its words (0 without a window), ``longest_start``, the
+    number of its first word in the text, and ``longest_item``. Null texts have no words, and null or wordless items no windows;
     an item without an id is found, but not listed. Each row gives one row.
     """
     found = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"))
+                        F.array().cast("array<long>").alias("spans"), F.array().cast("array<string>").alias("items"),
+                        F.lit(0).cast("long").alias("longest_match"), F.lit(None).cast("long").alias("longest_start"),
+                        F.lit(None).cast("string").alias("longest_item"))
     parts = passes(benchmark, item_key, item_text, length)
     items = next(parts)
     while items:
@@ -148,29 +168,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, length: int = 10, k
         left = found if following else found.drop("text")
         found = found.mapInArrow(_pass(found, items, left.columns), left.schema)
         found, items = stored(found, "benchmark-pass") if following else found, following
-    return found.select(F.col("key").alias(key), "n_words", "spans", "items")
+    return found.select(F.col("key").alias(key), *[c for c in found.columns if c not in ("key", "text")])
 
 
 def _pass(rows: DataFrame, items: Items, columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds what ``items`` find to rows of key, text, n_words, spans and items."""
+    """Adds what ``items`` find to what earlier passes found."""
     shared = rows.sparkSession.sparkContext.broadcast(items)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                n, spans, listed = _marked(shared.value, block)
+                n, spans, listed, longest = _marked(shared.value, block)
+                size, start, item = zip(*longest)
                 made = {"key": block.column("key"), "text": block.column("text"), "n_words": pa.array(n, pa.int64()),
-                        "spans": pa.array(spans, pa.list_(pa.int64())), "items": pa.array(listed, pa.list_(pa.string()))}
+                        "spans": pa.array(spans, pa.list_(pa.int64())), "items": pa.array(listed, pa.list_(pa.string())),
+                        "longest_match": pa.array(size, pa.int64()), "longest_start": pa.array(start, pa.int64()),
+                        "longest_item": pa.array(item, pa.string())}
                 yield pa.RecordBatch.from_arrays([made[c] for c in columns], names=columns)
 
     return run
 
 
-def _marked(items: Items, block: pa.RecordBatch) -> tuple[np.ndarray, list[list[int]], list[list[str]]]:
-    """Word counts, spans and items of each text, added to what earlier passes found."""
+def _marked(items: Items, block: pa.RecordBatch) -> tuple[np.ndarray, list[list[int]], list[list[str]], list[tuple[int, int | None, str | None]]]:
+    """Word counts, spans, items and longest match of each text, added to what earlier passes found."""
     found = words(block.column("text"), LETTERS_AND_DIGITS)
     window, start = items.matches(found.hashes, found.bounds)
     spans, listed = block.column("spans").to_pylist(), block.column("items").to_pylist()
+    longest = list(zip(*(block.column(c).to_pylist() for c in ("longest_match", "longest_start", "longest_item"))))
     owner = found.owner()[start]
     order = np.argsort(owner, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else []:
@@ -185,7 +209,9 @@ def _marked(items: Items, block: pa.RecordBatch) -> tuple[np.ndarray, list[list[
         spans[text] = np.flatnonzero(np.diff(np.r_[False, hit, False].astype(np.int8))).tolist()
         names = {items.names[i] for i in np.unique(items.owner[window[part]])} - {None}
         listed[text] = sorted(names | set(listed[text]))
-    return np.diff(found.bounds), spans, listed
+        new = items.longest(window[part], start[part] - found.bounds[text])
+        longest[text] = min([new, longest[text]], key=lambda m: (-m[0], m[1] or 0, m[2] is None, m[2] or ""))
+    return np.diff(found.bounds), spans, listed, longest
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, length: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,8 +219,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, length: int = 10
 
     Returns the key, n_words, n_hit (words within a benchmark window),
     n_items, items_sha256 (of the items' ids, sorted as strings and joined by
-    commas), contaminated (n_hit > 0) and longest_match, the most consecutive
-    words that are hit.
+    commas), contaminated (n_hit > 0) and the longest verbatim match with a
+    single item: its words, the number of its first word, and the item's id.
     """
     # Every second entry of spans ends a stretch that the entry before begins.
     widths = F.transform("spans", lambda x, i: F.when(i % 2 == 1, x - F.get("spans", i - 1)).otherwise(0))
@@ -202,7 +228,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, length: int = 10
     return benchmark_matches(docs, benchmark, length, key, text).select(
         key, "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
-        F.coalesce(F.array_max(widths), F.lit(0)).cast("long").alias("longest_match"))
+        "longest_match", "longest_start", "longest_item")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10, text: str = "text") -> DataFrame:

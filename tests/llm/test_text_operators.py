@@ -136,6 +136,29 @@ def test_similar_groups_match_all_pairs(spark, monkeypatch, length, percent, blo
     assert kept.count() == len({g for _, n, g in want if n != "0"}) + len(empty)
 
 
+def longest_match(text, items, length=10):
+    """The longest stretch of an item's words in a text that holds a window, where it begins, and the item."""
+    best = (0, 0, ""), (0, None, None)
+    for i, item in enumerate(items):
+        w = plain_words(item)
+        for k in range(len(text)):
+            for j in range(len(w)):
+                n = 0
+                while k + n < len(text) and j + n < len(w) and text[k + n] == w[j + n]:
+                    n += 1
+                if n >= min(length, len(w)):
+                    best = min(best, ((-n, k, str(i)), (n, k, i)))
+    return best[1]
+
+
+def test_adjoining_items_are_separate_matches(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 12), ("b", 15)))
+    benchmark = spark.createDataFrame([("x", first), ("y", second), (None, second)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, f"so {first} {second} end"), (2, "b3 " + second[3:]), (3, None)], "doc_id long, text string")
+    assert rows_of(contamination.contamination_report(docs, benchmark), "doc_id", "n_hit", "longest_match", "longest_start", "longest_item") == [
+        ("1", "27", "15", "13", "y"), ("2", "14", "14", "1", "y"), ("3", "0", "0", "None", "None")]
+
+
 def test_benchmark_wording_matches_brute_force(spark):
     items = [*sentences(2, 12, 30), "One", "", None, "a key is missing here", *sentences(3, 1, 200)]
     pick, texts = random.Random(9), list(ODD)
@@ -159,8 +182,8 @@ def test_benchmark_wording_matches_brute_force(spark):
                     hit.update(range(k, k + len(window)))
                     found |= owners
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
-        want.append((str(r.doc_id), str(len(w)), str(len(hit)), str(len(found)), digest, str(bool(hit))))
-    columns = "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"
+        want.append((str(r.doc_id), str(len(w)), str(len(hit)), str(len(found)), digest, *map(str, longest_match(w, items)), str(bool(hit))))
+    columns = "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "longest_match", "longest_start", "longest_item", "contaminated"
     assert rows_of(contamination.contamination_report(docs, benchmark), *columns) == sorted(want)
     assert contamination.without_benchmark(docs, benchmark).count() == sum(w[-1] == "False" for w in want)
 
@@ -168,7 +191,7 @@ def test_benchmark_wording_matches_brute_force(spark):
 def test_a_benchmark_in_several_passes_gives_the_same(spark, monkeypatch):
     docs = documents(spark, [*ODD, *sentences(2, 12, 30)])
     benchmark = spark.createDataFrame([*enumerate(sentences(2, 12, 30))], "item_id long, text string")
-    columns = "doc_id", "n_words", "n_hit", "n_items", "items_sha256"
+    columns = "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "longest_match", "longest_start", "longest_item"
     whole = rows_of(contamination.contamination_report(docs, benchmark), *columns)
     monkeypatch.setattr(contamination, "PASS_BYTES", 300)
     assert rows_of(contamination.contamination_report(docs, benchmark), *columns) == whole
