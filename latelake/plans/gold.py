@@ -24,12 +24,18 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
     written as one file; the fact table grows with the trips and keeps one
     file per task."""
     silver = spark.read.parquet(silver_root)
-    daily_path, fact_path = gold_paths(gold_root)
+    daily_path, _ = gold_paths(gold_root)
     (daily_metrics(silver.select("event_type", "timestamp", "payload"))
      .orderBy("event_date").coalesce(1)
      .write.mode("overwrite").parquet(daily_path))
+    build_facts(spark, silver_root, gold_root)
+
+
+def build_facts(spark: SparkSession, silver_root: str, gold_root: str) -> None:
+    """Rebuild only the trip facts; Silver may have no files left."""
+    silver = spark.read.schema("trip_id string, event_type string, timestamp timestamp_ntz, payload string").parquet(silver_root)
     fact_trips(silver.select("trip_id", "event_type", "timestamp", "payload")
-               ).write.mode("overwrite").parquet(fact_path)
+               ).write.mode("overwrite").parquet(gold_paths(gold_root)[1])
 
 
 def read_gold(spark: SparkSession, gold_root: str) -> tuple[DataFrame, DataFrame]:

@@ -27,11 +27,11 @@ def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_events(deliveries: DataFrame) -> DataFrame:
-    """Deduplicated events of a delivery log; payload values are typed and
-    narrowed to those of the trip facts before the dedup shuffle."""
+    """Deduplicated events of a delivery log, each with the time it was received; payload
+    values are typed and narrowed to those of the trip facts before the dedup shuffle."""
     narrow = fact_inputs(dedup.with_payload_digest(deliveries.select(
         "event_id", "received_at", "queue_file", "trip_id", "event_type", "timestamp", "payload")))
-    kept = dedup.earliest_deliveries(narrow).drop("received_at", "queue_file")
+    kept = dedup.earliest_deliveries(narrow).drop("queue_file")
     return kept.withColumn("timestamp", parse_event_time(F.col("timestamp")))
 
 

@@ -60,30 +60,31 @@ def touched_dates(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(F.to_date("timestamp").alias("d")).distinct().collect()]
 
 
-def undo_interrupted_merge(spark: SparkSession, silver_root: str) -> None:
-    """Put back the dates that a merge had moved aside when it stopped, and take
+def undo_interrupted_swap(spark: SparkSession, root: str, key: str = "event_date") -> None:
+    """Put back the dates that a job had moved aside when it stopped, and take
     out those that it had added.  May itself be stopped and run again."""
-    for aside in files.folders(spark, f"{silver_root}.aside-*"):
+    for aside in files.folders(spark, f"{root}.aside-*"):
         undone = aside.replace(".aside-", ".undone-")
-        for folder in files.folders(spark, f"{aside}/event_date=*"):
+        for folder in files.folders(spark, f"{aside}/{key}=*"):
             name = folder.rpartition("/")[2]
-            if files.exists(spark, f"{silver_root}/{name}"):
-                files.rename(spark, f"{silver_root}/{name}", f"{undone}/{name}")
+            if files.exists(spark, f"{root}/{name}"):
+                files.rename(spark, f"{root}/{name}", f"{undone}/{name}")
             if files.folders(spark, f"{folder}/*"):
-                files.rename(spark, folder, f"{silver_root}/{name}")
+                files.rename(spark, folder, f"{root}/{name}")
         files.rename(spark, aside, f"{undone}/aside")
 
 
-def _swap_dates(spark: SparkSession, silver_root: str, run: str, dates: list) -> None:
-    staging, aside, replaced = (f"{silver_root}.{step}-{run}" for step in ("next", "aside", "replaced"))
-    for name in (lake.partition_folder("event_date", d) for d in dates):
-        if files.exists(spark, f"{silver_root}/{name}"):
-            files.rename(spark, f"{silver_root}/{name}", f"{aside}/{name}")
+def swap_dates(spark: SparkSession, root: str, run: str, dates: list, key: str = "event_date") -> None:
+    """Replace whole dates of the table at ``root`` by those in ``<root>.next-<run>``; a date that is not there goes."""
+    staging, aside, replaced = (f"{root}.{step}-{run}" for step in ("next", "aside", "replaced"))
+    for name in (lake.partition_folder(key, d) for d in dates):
+        if files.exists(spark, f"{root}/{name}"):
+            files.rename(spark, f"{root}/{name}", f"{aside}/{name}")
         else:
             files.make_folder(spark, f"{aside}/{name}")  # An empty folder tells that the date is new.
         if files.exists(spark, f"{staging}/{name}"):
-            files.rename(spark, f"{staging}/{name}", f"{silver_root}/{name}")
-    # From here on the merge is complete, and nothing may be put back.
+            files.rename(spark, f"{staging}/{name}", f"{root}/{name}")
+    # From here on the swap is complete, and nothing may be put back.
     files.rename(spark, aside, replaced)
     files.remove_tree(spark, replaced)
     files.remove_tree(spark, staging)
@@ -103,7 +104,7 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_root: str) -
     the same batch.  One merge may run at a time.  Returns the dates that the
     batch names or changes.
     """
-    undo_interrupted_merge(spark, silver_root)
+    undo_interrupted_swap(spark, silver_root)
     columns = ["event_id", "trip_id", "event_type", "timestamp", "payload",
                "ingest_timestamp", "ingest_date", "source_file"]
     incoming = batch.select(*columns, F.lit(None).cast("date").alias("filed"), F.lit(True).alias("new"))
@@ -128,7 +129,7 @@ def merge_into_silver(spark: SparkSession, batch: DataFrame, silver_root: str) -
         if existing is not None:
             rows = rows.union(existing.select(*SILVER_COLUMNS).join(won.select("event_id"), "event_id", "left_anti"))
         write_by_event_date(rows, f"{silver_root}.next-{run}")
-        _swap_dates(spark, silver_root, run, changed)
+        swap_dates(spark, silver_root, run, changed)
         rewritten = lake.read_partitions(spark, silver_root, "event_date", changed)
         if rewritten is not None:
             id_filters.write_filters(spark, silver_root, rewritten)
