@@ -1,14 +1,15 @@
 """Wording of common licenses and of the notices that refer to them.
 
 Templates are written as ``licenses`` explains. Short licenses stand here as a
-whole. Long ones (Apache, GNU, Mozilla, Creative Commons) are known by their
-titles and by the notices that they ask authors to use; nearly all copies of
-their texts hold one of these.
+whole, and the terms of long ones (Apache, GNU, Mozilla) in the folder
+``license_texts``. Besides, licenses are known by their titles and by the notices that
+they ask authors to use; Creative Commons licenses only by these.
 """
 
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 _BULLET = "<<var;most=1>>"
 _OWNERS = "<<var;most=20>>"
@@ -48,7 +49,13 @@ ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSI
 
 def _quoted(label: str, wording: str) -> tuple[tuple[str, str], ...]:
     """The wording with straight quotation marks and with curly ones, which count as parts of words."""
-    return (label, wording), (label, re.sub('"([^"]*)"', "“\\1”", wording))
+    return (label, wording), (label, re.sub('"([^"]*)"', "“\\1”", wording).replace("'", "’"))
+
+
+def _terms(license: str) -> tuple[tuple[str, str], ...]:
+    """The whole terms of a long license; numbers of sections may be absent."""
+    text = (resources.files("latelake.llm") / "license_texts" / f"{license}.txt").read_text(encoding="utf-8")
+    return _quoted(f"{license}-text", re.sub(r"(?m)^(\s*)(\d+(?:\.\d+)*\.)(?=\s)", r"\1<<beginOptional>>\2<<endOptional>>", text))
 
 
 def _gnu(label: str, kind: str, version: str) -> tuple[tuple[str, str], ...]:
@@ -90,6 +97,7 @@ NOTICES = (
     *_quoted("isc", _ISC),
     *_quoted("bsd-2-clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     *_quoted("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}"),
+    *(part for license in ("apache-2.0", "mpl-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1") for part in _terms(license)),
     ("apache-2.0", "Licensed under the Apache License<<beginOptional>>, Version<<endOptional>> 2.0"),
     ("apache-2.0", "Apache License<<beginOptional>>, Version<<endOptional>> 2.0"),
     ("mpl-2.0", "Mozilla Public License<<beginOptional>>, version<<endOptional>><<beginOptional>>, v.<<endOptional>> 2.0"),

@@ -10,6 +10,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -299,6 +300,17 @@ GNU = """This program is free software: you can redistribute it and/or modify it
 License as published by the Free Software Foundation, either version %s of the License, or (at your option) any later version."""
 
 
+@pytest.mark.parametrize("name, word", [("apache-2.0", "perpetual"), ("mpl-2.0", "Contributor"), ("gpl-2.0", "WARRANTY"), ("gpl-3.0", "Affero"), ("lgpl-2.1", "Library")])
+def test_whole_terms_of_long_licenses(spark, name, word):
+    terms = (resources.files("latelake.llm") / "license_texts" / f"{name}.txt").read_text()
+    unnumbered = re.sub(r"(?m)^\s*\d+(\.\d+)*\.\s", " ", terms)
+    curly = re.sub('"([^"]*)"', "“\\1”", terms).replace("'", "’")
+    texts = [f"Some title\n{terms}\nSome end", " ".join(unnumbered.upper().split()), curly, terms.replace(word, "other", 1), terms.rpartition(" ")[0]]
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(documents(spark, texts)).collect() if r.doc_id is not None}
+    assert [f"{name}-text" in found[i] for i in range(5)] == [True, True, True, False, False]
+    assert "agpl-3.0" not in found[0]  # The terms of one license may name another.
+
+
 def test_real_license_wording(spark):
     want = [
         (MIT, "mit-text"), (MIT.replace('"Software"', "“Software”").replace('"AS IS"', "“AS IS”"), "mit-text"),
