@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the key's hash that number a cell, coarse cells first.
-CELL_BITS = (16, 32)
+from latelake.operators.marks import part_by_hash
+
+#: Bits of the key's hash that number a coarse cell, and a fine one.
+COARSE_BITS, FINE_BITS = 16, 32
 
 
 def _checksum(columns: list[str], seed: int) -> Column:
@@ -50,8 +52,10 @@ def table_difference(original: DataFrame, copy: DataFrame, key: str) -> DataFram
             F.xxhash64(key).alias("place"), _checksum(columns, 1).alias("first_sum"), _checksum(columns, 2).alias("second_sum"))
 
     rows = side(original, 1).union(side(copy, -1))
-    for bits in CELL_BITS:
-        rows = rows.join(_unequal_cells(rows, bits), _cell(bits) == F.col("cell"), "left_semi")
+    rows = rows.join(F.broadcast(_unequal_cells(rows, COARSE_BITS)), _cell(COARSE_BITS) == F.col("cell"), "left_semi")
+    # There may be any number of fine cells. A few equal ones may stay in; their rows cancel out below.
+    fine = F.xxhash64(_cell(FINE_BITS))
+    rows, _ = part_by_hash(rows, fine, _unequal_cells(rows, FINE_BITS).select(F.xxhash64("cell")))
     versions = rows.groupBy("key", "values").agg(
         F.count_if(F.col("sign") > 0).alias("in_original"), F.count_if(F.col("sign") < 0).alias("in_copy"))
     found = versions.groupBy("key").agg(
