@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelake.functions import payload_text
+from latelake.operators.marks import rows_without
 from latelake.plans.bronze import write_by_ingest_date
 from latelake.plans.gold import build_facts, gold_paths
 from latelake.plans.silver import swap_dates, undo_interrupted_swap, write_by_event_date
@@ -41,7 +42,7 @@ def _erase(spark: SparkSession, root: str, key: str, ids: DataFrame) -> list[tup
     if not counts:
         return []
     dates, run = [r[key] for r in counts], uuid.uuid4().hex[:12]
-    rest = lake.read_partitions(spark, root, key, dates).join(ids, "event_id", "left_anti")
+    rest = rows_without(lake.read_partitions(spark, root, key, dates), ids, "event_id")
     write = write_by_event_date if key == "event_date" else write_by_ingest_date
     write(rest, f"{root}.next-{run}")
     swap_dates(spark, root, run, dates, key)
