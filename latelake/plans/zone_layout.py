@@ -57,7 +57,7 @@ def write_by_zone_and_date(events: DataFrame, root: str, rows_per_file: int = RO
     curve = _curve(_rank(F.col(ZONE), zones or []), _rank(day, days or []))
     files = max(LEAST_FILES, -(-rows // rows_per_file))
     (events.repartitionByRange(files, curve, F.xxhash64("event_id"))
-     .sortWithinPartitions(DATE, ZONE, "timestamp", "event_id").write.parquet(root))
+     .sortWithinPartitions(DATE, ZONE, "timestamp", "event_id").write.option("compression", "zstd").parquet(root))
 
 
 def files_by_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -92,6 +92,6 @@ def silver_by_zone_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver stored by pickup zone and date, with the files that each filter reads."""
     silver = Lake(spark, "unordered").land(ride_events(spark, tables_dir)).refile().silver_table()
     path = work_dir(spark, "by-zone-and-date")
-    with_pickup_zone(silver).write.parquet(f"{path}/joined")
+    with_pickup_zone(silver).write.option("compression", "zstd").parquet(f"{path}/joined")
     write_by_zone_and_date(spark.read.parquet(f"{path}/joined"), f"{path}/ordered")
     return files_by_filter(spark, f"{path}/ordered")
