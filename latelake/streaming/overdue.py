@@ -1,9 +1,9 @@
 """Alarms for trips that miss something, raised once and never withdrawn.
 
 An event may be answered within a time span around it, and late deliveries may
-bring the answer until the watermark has passed the end of the span.  Then the
-case is decided, by the events of that span alone.  After each micro-batch, the
-cases that its watermark has closed are decided together.
+bring the answer until the watermark has passed the end of the span.  From then on the events of that
+span are final, and they alone decide the case.  Once all arrived deliveries are
+added, the cases that the watermark has closed since the last time are decided together.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latelake.functions import add_seconds, ntz
-from latelake.streaming.dedup import DEDUP_HORIZON, later_than, run_stream_dedup
+from latelake.sources import files
+from latelake.streaming.dedup import DEDUP_HORIZON, EVENTS, last_batch, later_than, run_stream_dedup, watermark_after
 
 PAYMENT_SPAN = dt.timedelta(hours=1)
 TRIP_SPAN = dt.timedelta(hours=6)
@@ -52,16 +53,20 @@ def run_alarms(spark: SparkSession, incoming: str, events_root: str, alarms_root
                horizon: dt.timedelta = DEDUP_HORIZON, files_per_batch: int | None = None) -> None:
     """Dedup the arriving deliveries and add the alarms that ``decide`` finds to the table at ``alarms_root``.
 
-    Each event is decided in the batch whose watermark reaches the end of its span.  Only events
-    within two spans of the watermark's step are read.  A batch that runs again replaces its own alarms.
+    Each event is decided in the run whose watermark reaches the end of its span.  Only events
+    within two spans of the watermark's step are read.  Alarms are filed under the first ``batch`` that
+    they follow, and a run that was stopped before it had noted them as decided replaces them.
     """
-
-    def close(events: DataFrame, before: dt.datetime | None, after: dt.datetime | None, batch_id: int) -> None:
-        if after is None:
-            return
-        first = before and before - span
-        events = events.where(F.col("trip_id").isNotNull() & later_than("timestamp", first and first - span) & (F.col("timestamp") <= ntz(str(after))))
-        opened = events.where(later_than("timestamp", first) & (F.col("timestamp") <= ntz(str(after - span))))
-        decide(opened, events, span).write.mode("overwrite").parquet(f"{alarms_root}/batch={batch_id}")
-
-    run_stream_dedup(spark, incoming, events_root, checkpoint, horizon, files_per_batch=files_per_batch, then=close)
+    run_stream_dedup(spark, incoming, events_root, checkpoint, horizon, files_per_batch=files_per_batch)
+    last, noted = last_batch(spark, events_root), f"{alarms_root}.decided"
+    decided = max((int(path.rpartition("=")[2]) for path in files.folders(spark, f"{noted}/batch=*")), default=-1)
+    after = None if last is None or last == decided else watermark_after(spark, events_root, last, horizon)
+    if after is None:
+        return
+    before = watermark_after(spark, events_root, decided, horizon)
+    first = before and before - span
+    events = spark.read.schema(EVENTS).parquet(events_root)
+    events = events.where(F.col("trip_id").isNotNull() & later_than("timestamp", first and first - span) & (F.col("timestamp") <= ntz(str(after))))
+    opened = events.where(later_than("timestamp", first) & (F.col("timestamp") <= ntz(str(after - span))))
+    decide(opened, events, span).write.mode("overwrite").parquet(f"{alarms_root}/batch={decided + 1}")
+    files.make_folder(spark, f"{noted}/batch={last}")

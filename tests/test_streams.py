@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from latelake.schemas import DELIVERY
+from latelake.sources import id_filters
 from latelake.streaming import dedup, overdue
 
 START = dt.datetime(2024, 1, 1, 12)
@@ -30,6 +31,17 @@ def test_earliest_copy_is_kept_for_good(spark, scratch):
         assert spark.read.parquet(root).count() == 4
 
 
+def test_retries_are_found_in_new_and_old_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(dedup, "BATCHES_PER_FILTER", 2)
+    root, made = f"{scratch}/events", []
+    make = id_filters.write_filters
+    monkeypatch.setattr(id_filters, "write_filters", lambda *args, **more: made.append(more) or make(*args, **more))
+    for n in range(5):
+        dedup.add_events(deliveries(spark, *((f"e{i}", f"from {n}", "GPS_PING", n, n) for i in range(n + 1))), n, root)
+    assert sorted((r.event_id, r.trip_id, r.batch) for r in spark.read.parquet(root).collect()) == [(f"e{n}", f"from {n}", n) for n in range(5)]
+    assert made == [{"folder": "from-0"}, {"folder": "from-2"}]  # Not once for each batch.
+
+
 def alarms(spark, scratch, decide, span, *batches):
     """Run the stream once for each batch, as if it had been stopped in between."""
     for rows in batches:
@@ -58,3 +70,11 @@ def test_stuck_trips_show_their_last_ping(spark, scratch):
         [("e1", "ends late", "TRIP_CANCELLED", 6, 50), ("g2", "stuck", "GPS_PING", 6, 50), ("g3", "stuck", "GPS_PING", 6.1, 50)],
         [("x", "other", "GPS_PING", 56, 56)], [("y", "other", "GPS_PING", 200, 200)])
     assert found == [("s2", "stuck", hours(0), hours(6)), ("s3", "silent", hours(1), None)]
+
+
+def test_alarms_of_many_batches_are_decided_together(spark, scratch):
+    for rows in ([("c1", "a", "TRIP_COMPLETED", 0, 0)], [("c2", "b", "TRIP_COMPLETED", 30, 30)], [("x", "c", "GPS_PING", 90, 90)]):
+        deliveries(spark, *rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    for _ in range(2):  # The second run finds nothing new, as after a stop.
+        overdue.run_alarms(spark, f"{scratch}/in", f"{scratch}/events", f"{scratch}/alarms", f"{scratch}/ck", overdue.unpaid_trips, overdue.PAYMENT_SPAN, files_per_batch=1)
+        assert sorted((r.event_id, r.batch) for r in spark.read.parquet(f"{scratch}/alarms").collect()) == [("c1", 0), ("c2", 0)]
