@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latelake.functions import payload_text
 from latelake.operators.marks import rows_without
-from latelake.plans.bronze import write_by_ingest_date
+from latelake.plans.bronze import by_ingest_date, write_by_ingest_date
 from latelake.plans.gold import build_facts, gold_paths
 from latelake.plans.silver import swap_dates, undo_interrupted_swap, write_by_event_date
 from latelake.sources import files, id_filters, lake
@@ -43,8 +43,10 @@ def _erase(spark: SparkSession, root: str, key: str, ids: DataFrame) -> list[tup
         return []
     dates, run = [r[key] for r in counts], uuid.uuid4().hex[:12]
     rest = rows_without(lake.read_partitions(spark, root, key, dates), ids, "event_id")
-    write = write_by_event_date if key == "event_date" else write_by_ingest_date
-    write(rest, f"{root}.next-{run}")
+    if key == "event_date":
+        write_by_event_date(rest, f"{root}.next-{run}")
+    else:
+        write_by_ingest_date(by_ingest_date(rest), f"{root}.next-{run}")
     swap_dates(spark, root, run, dates, key)
     return [(r[key], r.rows, r.rows - r.erased) for r in counts]
 
