@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from latelake.operators import sampling
 from latelake.operators.replay import shuffle_rows
-from latelake.plans import layers, reports, trips
+from latelake.plans import layers, reports, silver, trips
 from latelake.plans.bronze import bronze_from_deliveries, land_arrivals
 from latelake.plans.compaction import compact_partitions
 from latelake.plans.gold import refresh_daily_metrics
@@ -283,6 +283,22 @@ def test_stream_dedup_removes_retries_and_drops_very_late_rows(spark, scratch):
     assert kept == ["a", "e"]
 
 
+def test_silver_is_filed_without_shuffling_whole_rows(spark, scratch, monkeypatch):
+    """Only events with several deliveries are shuffled; the others are written by the tasks that read them."""
+    rows, t = [], dt.datetime(2024, 1, 1)
+    for i in range(50):
+        at = t + dt.timedelta(hours=i)
+        rows += [(f"e{i}", "t", "GPS_PING", at, None, at + dt.timedelta(hours=late), (at + dt.timedelta(hours=late)).date(), "f") for late in ((1, 30) if i % 10 == 0 else (i % 40,))]
+    spark.createDataFrame(rows, "event_id string, trip_id string, event_type string, timestamp timestamp_ntz, payload string, "
+                          "ingest_timestamp timestamp_ntz, ingest_date date, source_file string").write.partitionBy("ingest_date").parquet(f"{scratch}/bronze")
+    monkeypatch.setattr(silver, "write_by_event_date", lambda *args, **more: pytest.fail("every row is shuffled"))
+    silver.build_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    built = spark.read.parquet(f"{scratch}/silver").collect()
+    assert sorted(r.event_id for r in built) == sorted(f"e{i}" for i in range(50))
+    assert all(r.event_date == r.timestamp.date() for r in built)
+    assert {(r.ingest_timestamp - r.timestamp).seconds for r in built if r.event_id in ("e0", "e10")} == {3600}
+
+
 def _bronze_row(event_id, event_time, arrival, file="f1"):
     return (event_id, "t1", "GPS_PING", event_time, None, arrival, arrival.date(), file)
 
