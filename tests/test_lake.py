@@ -13,11 +13,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from latelake.operators import sampling
+from latelake.operators import marks, sampling
 from latelake.operators.replay import shuffle_rows
 from latelake.plans import layers, reports, silver, trips
 from latelake.plans.bronze import bronze_from_deliveries, land_arrivals
-from latelake.plans.compaction import compact_partitions
+from latelake.plans.compaction import compact_partitions, gather_partitions
 from latelake.plans.gold import refresh_daily_metrics
 from latelake.plans.lookup import find_events
 from latelake.plans.silver import build_silver, merge_into_silver
@@ -429,3 +429,32 @@ def test_a_date_that_loses_its_events_loses_its_metrics(spark, scratch):
     refresh_daily_metrics(spark, root, daily, _merge(spark, root, *(_bronze_row(f"e{i}", day(2024, 1, i), day(2024, 1, 9)) for i in (1, 2))))
     refresh_daily_metrics(spark, root, daily, _merge(spark, root, _bronze_row("e1", day(2024, 1, 3), day(2024, 1, 8))))
     assert sorted(r.event_date.day for r in spark.read.parquet(daily).collect()) == [2, 3]
+
+
+def test_large_merge_compares_only_events_with_other_copies(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver, "FEW_ROWS", 0)
+    monkeypatch.setattr(marks, "MARK_BITS", 9)  # So few places that many ids are marked by chance.
+    start = D(2024, 1, 1)
+    # Every seventh event comes again later, every eleventh is written twice.
+    rows = [(f"e{n}", f"t{n % 5}", "GPS_PING", start + dt.timedelta(hours=n % 60), f"p{n}", start + dt.timedelta(hours=n % 90 + late), (start + dt.timedelta(hours=n % 90 + late)).date(), "f")
+            for n in range(400) for late in [0, *[50] * (n % 7 == 0), *[0] * (n % 11 == 0)]]
+    schema = "event_id string, trip_id string, event_type string, timestamp timestamp_ntz, payload string, ingest_timestamp timestamp_ntz, ingest_date date, source_file string"
+    everything, root = spark.createDataFrame(rows, schema), f"{scratch}/silver"
+    expected = sorted(map(tuple, silver.silver_rows(everything).collect()))
+    for batch in (everything.where("ingest_timestamp < '2024-01-03'"), everything.where("ingest_timestamp >= '2024-01-03'"), everything):
+        merge_into_silver(spark, batch, root)
+    assert sorted(map(tuple, spark.read.parquet(root).select(*silver.SILVER_COLUMNS).collect())) == expected
+
+    monkeypatch.setattr(marks, "MARK_BITS", 27)
+    again = spark.createDataFrame([rows[3], ("new", *rows[3][1:]), ("e2", "other trip", *rows[2][2:])], schema).withColumn("new", F.lit(True))
+    compared, alone = silver.rows_to_compare(again.union(everything.withColumn("new", F.lit(False))))
+    assert ({r.event_id for r in compared.collect()}, {r.event_id for r in alone.where("new").collect()}) == ({"e2"}, {"new"})
+
+
+def test_compaction_shuffles_the_table_once(spark, scratch):
+    spark.range(1000).selectExpr("id", "id % 7 AS day").write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    counts = table.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    gathered = gather_partitions(table, counts, "day", ("id",), 100)
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert gathered.count() == 1000 and gathered.select("day", "_salt").distinct().count() == 14
